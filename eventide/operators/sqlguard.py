@@ -102,3 +102,23 @@ def run_sql(session: SparkSession, sql: str, limit: int = DEFAULT_LIMIT) -> Data
     if _UNSAFE.search(sql):
         raise ValueError("unsafe_call")
     return session.sql(sql).limit(limit)
+
+
+def run_statements(spark: SparkSession, session: SparkSession, requests: DataFrame,
+                   col: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Run each distinct statement of ``requests[col]`` once in the guarded
+    session: (statement, row_count, rows as JSON lines, error).
+
+    Statements cannot run inside tasks, so each is its own Spark query; only
+    the statement texts and at most ``limit`` result rows per statement reach
+    the driver.
+    """
+    results = []
+    for row in requests.select(F.col(col).alias("s")).distinct().toLocalIterator():
+        try:
+            df = run_sql(session, row.s, limit)
+            rows = [r.j for r in df.select(F.to_json(F.struct("*")).alias("j")).collect()]
+            results.append((row.s, len(rows), "\n".join(rows), None))
+        except Exception as exc:  # a failing statement is reported, not raised
+            results.append((row.s, None, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"))
+    return spark.createDataFrame(results, f"{col} string, row_count int, rows string, error string")

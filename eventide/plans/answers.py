@@ -24,3 +24,19 @@ def sql_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_request_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sql_request_audit(open_tables(spark, folder).sql_requests)
+
+
+def guarded_query(spark: SparkSession, folder: str, limit: int = sqlguard.DEFAULT_LIMIT) -> DataFrame:
+    """Run every accepted request in a guarded session over the serving
+    tables and marts, at most ``limit`` rows each.
+
+    Returns per request: accepted, reason, row_count, rows (JSON lines) and
+    error.
+    """
+    from eventide.plans import common
+    t = open_tables(spark, folder)
+    session = sqlguard.guarded_session(spark, common.models(t))
+    screened = sqlguard.screen_sql(t.sql_requests, "sql_text")
+    outcome = sqlguard.run_statements(spark, session, screened.where("accepted"), "sql_text", limit)
+    return (screened.join(outcome, "sql_text", "left")
+            .select("request_id", "accepted", "reason", "row_count", "rows", "error"))
