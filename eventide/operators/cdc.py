@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from eventide.operators.keyed import latest_per_key
+from eventide.operators.keyed import latest_per_key, parsed_once
 from eventide.schemas import CUSTOMER_ROW, CUSTOMERS_TOPIC, ORDER_ROW, ORDERS_TOPIC, change_envelope
 
 CHANGE_ORDER = ["kafka_offset", "kafka_partition"]
@@ -53,7 +53,7 @@ def decode_changes(records: DataFrame, table: CapturedTable) -> DataFrame:
     skipped; only declared columns are kept."""
     env = F.from_json(F.col("value"), change_envelope(table.row), {"mode": "PERMISSIVE"})
     parsed = (records.where(F.col("topic") == table.topic)
-              .select(env.alias("e"), "partition", "offset"))
+              .select(parsed_once(env, "partition", "offset")))
     image = F.when(F.col("e.op") == "d", F.col("e.before")).otherwise(F.col("e.after"))
     return (parsed.where(F.col("e.op").isin(OPS))
             .select(F.col("e.op").alias("op"), image.alias("img"), "partition", "offset")
@@ -116,7 +116,7 @@ def status_transitions(records: DataFrame) -> DataFrame:
     env = F.from_json(F.col("value"), change_envelope(ORDER_ROW))
     return (records.where(F.col("topic") == ORDERS_TOPIC)
             .select("key", "value").distinct()
-            .select(env.alias("e"))
+            .select(parsed_once(env))
             .where(F.col("e.op") == "u")
             .groupBy(F.col("e.before.status").alias("from_status"),
                      F.col("e.after.status").alias("to_status"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from eventide.functions import jsonfmt, times
-from eventide.operators.keyed import latest_per_key
+from eventide.operators.keyed import latest_per_key, parsed_once
 from eventide.schemas import (DECODED_COLUMNS, EVENT_ORDER, EVENT_TOPICS, HISTORY_COLUMNS,
                               RAW_EVENT, SERVING_COLUMNS)
 from eventide.sources.topics import select_topics
@@ -30,7 +30,7 @@ def decode_events(records: DataFrame, pattern: str = EVENT_TOPICS,
     """
     raw = F.from_json(F.col("value"), RAW_EVENT, {"mode": "PERMISSIVE"})
     return (select_topics(records, pattern)
-            .select(raw.alias("e"), F.col("topic"), F.col("partition"), F.col("offset"), *keep)
+            .select(parsed_once(raw, "topic", "partition", "offset", *keep))
             .select(
                 F.col("e.event_id").alias("event_id"),
                 F.col("e.event_type").alias("event_type"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.operators import marts, quality
 from eventide.plans import common
 from eventide.plans.common import DEFAULT_NOW, open_tables
-from eventide.session import new_run_dir
+from eventide.session import new_run_dir, stage
 from eventide.sinks.models import materialize
 
 
@@ -91,18 +91,26 @@ def refresh_marts(spark: SparkSession, serving: dict[str, DataFrame], now=DEFAUL
     status: dict[str, str] = {}
     failed_models: set[str] = set()
     skipped: set[str] = set()
+    # the serving tables are read by many tests: compute each once
+    serving = {name: stage(spark, df, name) for name, df in serving.items()}
     built = dict(serving)
 
     def run_tests(table: str):
-        for t in tests:
-            if t.table != table:
-                continue
-            if table in skipped:
+        mine = [t for t in tests if t.table == table]
+        if not mine:
+            return
+        if table in skipped:
+            for t in mine:
                 status[t.name] = "skipped"
-                continue
-            failures = quality.test_failures(built[table], t).first()[0]
-            status[t.name] = "pass" if failures == 0 else "fail"
-            if failures:
+            return
+        # every test of one model in a single job
+        counts = None
+        for t in mine:
+            part = quality.test_failures(built[table], t).select(F.lit(t.name).alias("name"), "failures")
+            counts = part if counts is None else counts.unionByName(part)
+        for row in counts.collect():
+            status[row.name] = "pass" if row.failures == 0 else "fail"
+            if row.failures:
                 failed_models.add(table)
 
     for source in serving:

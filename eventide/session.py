@@ -58,3 +58,12 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/eventide/{name}-{uuid.uuid4().hex}"
+
+
+def stage(spark: SparkSession, df, name: str):
+    """Write an intermediate table once to the shared folder and read it back,
+    so several consumers scan it instead of recomputing its lineage (and a
+    lost executor costs a re-read, not a recomputation)."""
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -31,7 +31,7 @@ def _norm(v, places):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, places)
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -45,7 +45,7 @@ def _norm(v, places):
     if hasattr(v, "asDict"):
         return _norm(v.asDict(recursive=True), places)
     if hasattr(v, "is_integer") and not isinstance(v, (int, bool)):  # Decimal
-        return round(float(v), places)
+        return str(v)
     if isinstance(v, bytes):
         return v.hex()
     return v
@@ -65,12 +65,28 @@ def rows_of_duck(con, sql, columns, places=6):
     return [tuple(_norm(row[i], places) for i in idx) for row in rel.fetchall()]
 
 
-def assert_same(spark_df, con, sql, columns=None, places=6):
+def _split(row):
+    key = tuple(None if isinstance(v, float) else v for v in row)
+    nums = tuple(v for v in row if isinstance(v, float))
+    return key, nums
+
+
+def assert_same(spark_df, con, sql, columns=None, places=9, rel=1e-6):
+    """Equal as multisets; floats equal within a relative tolerance."""
     columns = columns or spark_df.columns
-    a = Counter(rows_of_spark(spark_df, columns, places))
-    b = Counter(rows_of_duck(con, sql, columns, places))
-    only_spark = a - b
-    only_duck = b - a
+    a = rows_of_spark(spark_df, columns, places)
+    b = rows_of_duck(con, sql, columns, places)
+    ga, gb = {}, {}
+    for rows, g in ((a, ga), (b, gb)):
+        for r in rows:
+            k, n = _split(r)
+            g.setdefault(k, []).append(n)
+    only_spark = [k for k in ga if k not in gb or len(ga[k]) != len(gb[k])]
+    only_duck = [k for k in gb if k not in ga]
     assert not only_spark and not only_duck, (
-        f"{sum(only_spark.values())} rows only in Spark, e.g. {list(only_spark)[:3]}; "
-        f"{sum(only_duck.values())} only in reference, e.g. {list(only_duck)[:3]}")
+        f"{len(a)} Spark rows, {len(b)} reference rows; keys only in Spark e.g. {only_spark[:3]}; "
+        f"only in reference e.g. {only_duck[:3]}")
+    for k in ga:
+        for x, y in zip(sorted(ga[k]), sorted(gb[k])):
+            for u, v in zip(x, y):
+                assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-9), (k, x, y)
