@@ -16,11 +16,11 @@ ISO_MILLIS_Z = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 def parse_utc_millis(text: Column) -> Column:
     """ISO text ending in 'Z' -> instant truncated to milliseconds; any other
-    form, an impossible date included, gives null."""
-    base = F.regexp_extract(text, ISO_UTC_INSTANT, 1)
-    frac = F.regexp_extract(text, ISO_UTC_INSTANT, 2)
-    millis = F.rpad(F.substring(frac, 1, 3), 3, "0")
-    canonical = F.concat(base, F.lit("."), millis, F.lit("Z"))
+    form, an impossible date included, gives null. One regex test, then
+    fixed-position cuts."""
+    frac = F.substring(F.substr(text, F.lit(21), F.length(text) - 21), 1, 3)
+    millis = F.when(F.length(text) > 20, F.rpad(frac, 3, "0")).otherwise(F.lit("000"))
+    canonical = F.concat(F.substring(text, 1, 19), F.lit("."), millis, F.lit("Z"))
     return F.when(text.rlike(ISO_UTC_INSTANT),
                   F.try_to_timestamp(canonical, F.lit(MILLIS_PATTERN)))
 

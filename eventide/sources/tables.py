@@ -8,7 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet``; filters and projections applied later are
     pushed into the scan by the optimizer."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan narrower than the cluster over all cores.
+
+    A large table arrives in many file splits and is left alone; a table
+    stored as a single row group would otherwise be parsed by one task.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class Tables:
