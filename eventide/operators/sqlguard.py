@@ -32,7 +32,7 @@ MIN_LENGTH, MAX_LENGTH = 6, 10000
 
 _W = text.WORD_CLASS
 _LEADING = rf"(?i)^(select|with)(?!{_W})"
-_TRAILING_LIMIT = rf"(?i)(?<!{_W})limit{text.WHITESPACE_CLASS}+[0-9]+$"
+_TRAILING_LIMIT = rf"(?i)(?<!{_W})limit{text.WHITESPACE_CLASS}+\p{{Nd}}+$"
 _FORBIDDEN = text.whole_word(FORBIDDEN_KEYWORDS)
 
 

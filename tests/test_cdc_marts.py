@@ -61,6 +61,20 @@ def test_keyed_table_batches_and_replays(spark):
     assert {tuple(r) for r in table.current(spark, cdc.ORDERS.columns).collect()} == whole
 
 
+def test_keyed_table_rebase_keeps_state(spark):
+    ops = [(i, "c" if i % 3 else "d", _order(i % 4, str(i))) for i in range(1, 13)]
+    log = cdc.decode_changes(_changes(spark, ops), cdc.ORDERS)
+    whole = {tuple(r) for r in cdc.apply_changes(log, cdc.ORDERS).collect()}
+    table = KeyedTable.for_changes(new_run_dir(spark, "keyed-rebase"), cdc.ORDERS)
+    table.write_batch(log.where("kafka_offset <= 6"), 0)
+    table.rebase(spark)
+    table.write_batch(log.where("kafka_offset <= 6"), 0)  # replay after the rebase
+    table.write_batch(log.where("kafka_offset > 6"), 1)
+    assert {tuple(r) for r in table.current(spark, cdc.ORDERS.columns).collect()} == whole
+    table.rebase(spark)
+    assert {tuple(r) for r in table.current(spark, cdc.ORDERS.columns).collect()} == whole
+
+
 def test_dimension_cases(spark):
     customers = spark.createDataFrame([(1, "a@x", "A", "active"), (2, "b@x", "B", "trial")],
                                       "id bigint, email string, full_name string, status string")
