@@ -93,27 +93,20 @@ def history_rows(records: DataFrame) -> DataFrame:
 def encode_events(serving: DataFrame) -> DataFrame:
     """Serving rows -> compact ASCII JSON records keyed by partition key.
 
-    The nine envelope fields are written in contract order; times as UTC
-    with milliseconds and 'Z'; the payload as its sorted JSON object.
+    The nine envelope fields are written in contract order by one JSON
+    writer call (nulls kept); times as UTC with milliseconds and 'Z'; the
+    payload as its object with ascending keys. One pass then rewrites the
+    text to strict ASCII escapes.
     """
-    def text(c):
-        return jsonfmt.json_string(F.col(c))
-
     def instant(c):
-        return F.when(F.col(c).isNull(), F.lit("null")).otherwise(
-            F.concat(F.lit('"'), F.date_format(F.col(c), times.ISO_MILLIS_Z), F.lit('"')))
-
-    value = jsonfmt.json_object([
-        ("event_id", text("event_id")),
-        ("event_type", text("event_type")),
-        ("event_version", jsonfmt.json_number(F.col("event_version"))),
-        ("producer", text("producer")),
-        ("occurred_at", instant("occurred_at")),
-        ("ingested_at", instant("ingested_at")),
-        ("correlation_id", text("correlation_id")),
-        ("partition_key", text("partition_key")),
-        ("payload", F.coalesce(F.col("payload_json"), F.lit("null"))),
-    ])
+        return F.date_format(F.col(c), times.ISO_MILLIS_Z).alias(c)
+
+    payload = F.from_json(F.col("payload_json"), "map<string,string>")
+    envelope = F.struct(
+        "event_id", "event_type", "event_version", "producer", instant("occurred_at"),
+        instant("ingested_at"), "correlation_id", "partition_key",
+        F.map_from_entries(F.array_sort(F.map_entries(payload))).alias("payload"))
+    value = jsonfmt.ascii_json(F.to_json(envelope, {"ignoreNullFields": "false"}))
     return serving.select("event_id", F.col("source_topic").alias("topic"),
                           F.col("partition_key").alias("key"), value.alias("value"))
 

@@ -64,11 +64,22 @@ def scan_corpus(files: DataFrame, globs: list[str] = CORPUS_GLOBS) -> DataFrame:
 
 def read_corpus(spark, root: str, globs: list[str] = CORPUS_GLOBS) -> DataFrame:
     """A documentation tree on any Hadoop file system -> (path, text) with
-    root-relative paths."""
-    root = root.rstrip("/")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select(F.regexp_replace("path", r"^.*?" + root.split("://")[-1] + "/", "")
-                     .alias("path"), "content"))
+    root-relative paths. Empty files are kept (the binary file reader yields
+    no row for them, so the file index's own listing supplies them)."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    qualified = p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toString()
+    prefix = qualified.rstrip("/").replace(":///", ":/", 1) + "/"
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    def same_form(c):  # file:///x and file:/x name the same file
+        return F.regexp_replace(c, "^([a-zA-Z][a-zA-Z0-9+.-]*):///", "$1:/")
+
+    listed = spark.createDataFrame([(f,) for f in raw.inputFiles()], "path string") \
+        .select(same_form(F.col("path")).alias("path"))
+    files = (listed.join(raw.select(same_form(F.col("path")).alias("path"), "content"), "path", "left")
+             .where(F.col("path").startswith(prefix))
+             .select(F.substr("path", F.lit(len(prefix) + 1), F.length("path")).alias("path"),
+                     F.coalesce("content", F.lit(b"")).alias("content")))
     return scan_corpus(files, globs)
 
 
