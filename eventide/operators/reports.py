@@ -40,7 +40,7 @@ def sql_request_audit(requests: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
-def stream_watermarks(rows: DataFrame, delay_seconds: int = 10, ranges: int = 64) -> DataFrame:
+def stream_watermarks(rows: DataFrame, delay_seconds: int = 10, ranges: int | None = None) -> DataFrame:
     """Per distinct ``record_ts``: the watermark a stream would hold before
     that arrival, i.e. the greatest ``occurred_at`` among strictly earlier
     arrivals minus the delay (null when nothing arrived earlier).
@@ -50,6 +50,8 @@ def stream_watermarks(rows: DataFrame, delay_seconds: int = 10, ranges: int = 64
     a running maximum, and a tiny prefix over range maxima carries the
     maximum across ranges.
     """
+    spark = rows.sparkSession
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_ts = rows.groupBy("record_ts").agg(F.max("occurred_at").alias("m"))
     ranged = (per_ts.repartitionByRange(ranges, "record_ts")
               .withColumn("part", F.spark_partition_id())

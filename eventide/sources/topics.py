@@ -45,6 +45,9 @@ def read_topic_stream(spark: SparkSession, source: str, pattern: str = EVENT_TOP
     """
     options = dict(options or {})
     if source.startswith("kafka://"):
+        # a hot key fills one topic partition; ask for at least one task per
+        # core so that partition is read by several tasks
+        options.setdefault("minPartitions", str(spark.sparkContext.defaultParallelism))
         reader = (spark.readStream.format("kafka")
                   .option("kafka.bootstrap.servers", source[len("kafka://"):])
                   .option("subscribePattern", f"^(?:{pattern})$")
