@@ -46,16 +46,16 @@ def stream_watermarks(rows: DataFrame, delay_seconds: int = 10, ranges: int | No
     arrivals minus the delay (null when nothing arrived earlier).
 
     Distinct arrival times are range-partitioned (balanced, since they are
-    distinct) and written to the checkpoint folder once; each range computes
-    a running maximum, and a tiny prefix over range maxima carries the
-    maximum across ranges.
+    distinct), tagged with their range and written to the shared folder
+    once; each range computes a running maximum, and a tiny prefix over
+    range maxima carries the maximum across ranges.
     """
+    from eventide.session import stage
     spark = rows.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_ts = rows.groupBy("record_ts").agg(F.max("occurred_at").alias("m"))
-    ranged = (per_ts.repartitionByRange(ranges, "record_ts")
-              .withColumn("part", F.spark_partition_id())
-              .checkpoint())
+    ranged = stage(spark, per_ts.repartitionByRange(ranges, "record_ts")
+                   .withColumn("part", F.spark_partition_id()), "arrival-ranges")
     local = ranged.withColumn("local_prev", F.max("m").over(
         Window.partitionBy("part").orderBy("record_ts")
         .rowsBetween(Window.unboundedPreceding, -1)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.operators import marts, quality
 from eventide.plans import common
 from eventide.plans.common import DEFAULT_NOW, open_tables
-from eventide.session import new_run_dir, stage
+from eventide.session import in_parallel, new_run_dir, stage
 from eventide.sinks.models import materialize
 
 
@@ -80,6 +80,10 @@ def model_materialize(spark: SparkSession, folder: str, buckets: int = 3) -> Dat
     return out
 
 
+# Models by dependency level; models of one level are built side by side.
+LEVELS = [["stg_events", "stg_orders", "stg_customers"], ["fct_event_hourly", "dim_customer_orders"]]
+
+
 def refresh_marts(spark: SparkSession, serving: dict[str, DataFrame], now=DEFAULT_NOW,
                   buckets: int = 3) -> DataFrame:
     """Test sources, build and test each model in dependency order, skip what
@@ -89,42 +93,55 @@ def refresh_marts(spark: SparkSession, serving: dict[str, DataFrame], now=DEFAUL
     """
     tests = quality.DATA_TESTS
     status: dict[str, str] = {}
-    failed_models: set[str] = set()
+    failed: set[str] = set()
     skipped: set[str] = set()
     # the serving tables are read by many tests: compute each once
-    serving = {name: stage(spark, df, name) for name, df in serving.items()}
+    serving = in_parallel({name: (lambda df=df, name=name: stage(spark, df, name))
+                           for name, df in serving.items()})
     built = dict(serving)
+    root = new_run_dir(spark, "marts")
+    suffix = root.rsplit("-", 1)[-1][:8]
 
-    def run_tests(table: str):
+    def test_model(table: str) -> dict[str, int]:
+        """Failures of every test of one model, in a single job."""
         mine = [t for t in tests if t.table == table]
         if not mine:
-            return
-        if table in skipped:
-            for t in mine:
-                status[t.name] = "skipped"
-            return
-        # every test of one model in a single job
+            return {}
         counts = None
         for t in mine:
             part = quality.test_failures(built[table], t).select(F.lit(t.name).alias("name"), "failures")
             counts = part if counts is None else counts.unionByName(part)
-        for row in counts.collect():
-            status[row.name] = "pass" if row.failures == 0 else "fail"
-            if row.failures:
-                failed_models.add(table)
+        return {r.name: r.failures for r in counts.collect()}
+
+    def record(table: str, results: dict[str, int]) -> None:
+        for name, failures in results.items():
+            status[name] = "pass" if failures == 0 else "fail"
+            if failures:
+                failed.add(table)
+
+    for table, results in in_parallel({s: (lambda s=s: test_model(s)) for s in serving}).items():
+        record(table, results)
+
+    def build_and_test(name: str) -> dict[str, int]:
+        kind, _parents, key = MODELS[name]
+        table = name if kind == "view" else f"{name}_{suffix}"
+        built[name] = materialize(spark, _build(name, built), table, kind, key, buckets,
+                                  location=f"{root}/{name}" if kind == "table" else None)
+        return test_model(name)
+
+    for level in LEVELS:
+        runnable = []
+        for name in level:
+            if any(p in failed or p in skipped for p in MODELS[name][1]):
+                skipped.add(name)
+                for t in tests:
+                    if t.table == name:
+                        status[t.name] = "skipped"
+            else:
+                runnable.append(name)
+        for name, results in in_parallel({n: (lambda n=n: build_and_test(n)) for n in runnable}).items():
+            record(name, results)
 
-    for source in serving:
-        run_tests(source)
-    root = new_run_dir(spark, "marts")
-    suffix = root.rsplit("-", 1)[-1][:8]
-    for name, (kind, parents, key) in MODELS.items():
-        if any(p in failed_models or p in skipped for p in parents):
-            skipped.add(name)
-        else:
-            table = name if kind == "view" else f"{name}_{suffix}"
-            built[name] = materialize(spark, _build(name, built), table, kind, key, buckets,
-                                      location=f"{root}/{name}" if kind == "table" else None)
-        run_tests(name)
     rows = [(t.name, "test", status[t.name]) for t in tests]
     if "fail" in status.values() or "skipped" in status.values():
         rows += [(f"{c.table}: {c.name}", "check", "skipped") for c in quality.SCAN_CHECKS]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from eventide.operators import quality
 from eventide.plans import common
 from eventide.plans.common import DEFAULT_NOW, open_tables
-from eventide.session import new_run_dir, stage
+from eventide.session import in_parallel, new_run_dir, stage
 from eventide.sinks.scans import record_scan
 
 
@@ -61,7 +61,8 @@ def quality_scan(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame
     """All sixteen checks; each serving table is computed once and written to
     the checkpoint folder, then scanned by its fused and duplicate checks."""
     t = open_tables(spark, folder)
-    serving = {name: stage(spark, df, name) for name, df in common.serving_tables(t).items()}
+    serving = in_parallel({name: (lambda df=df, name=name: stage(spark, df, name))
+                           for name, df in common.serving_tables(t).items()})
     return quality.scan(serving, now)
 
 

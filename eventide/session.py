@@ -67,3 +67,13 @@ def stage(spark: SparkSession, df, name: str):
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def in_parallel(tasks: dict, workers: int = 4) -> dict:
+    """Run independent driver-side steps (each submitting its own Spark jobs)
+    concurrently; returns their results by name. Spark schedules jobs from
+    several threads side by side, as a model build tool does with threads."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

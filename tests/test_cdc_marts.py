@@ -86,3 +86,42 @@ def test_dimension_cases(spark):
     assert (dim[1].order_count, dim[1].lifetime_value, dim[1].latest_order_id) == (2, Decimal("15.00"), 2)
     assert (dim[2].order_count, dim[2].lifetime_value, dim[2].latest_order_id) == (0, Decimal("0.00"), None)
     assert set(dim) == {1, 2}
+
+
+def _serving(spark, events_rows):
+    ev = spark.createDataFrame(events_rows, (
+        "event_id string, event_type string, event_version int, producer string, "
+        "occurred_at timestamp_ntz, ingested_at timestamp_ntz, correlation_id string, "
+        "partition_key string, payload_json string, source_topic string, kafka_partition int, "
+        "kafka_offset bigint"))
+    orders = spark.createDataFrame([(1, 1, "paid", Decimal("2.00"))],
+                                   "id bigint, customer_id bigint, status string, amount decimal(12,2)")
+    customers = spark.createDataFrame([(1, "a@x", "A", "active")],
+                                      "id bigint, email string, full_name string, status string")
+    return {"events_realtime": ev, "orders_current": orders, "customers_current": customers}
+
+
+def _event(i, occurred, ingested, producer="php-generator"):
+    return (f"e{i}", "t", 1, producer, occurred, ingested, "c", "1", "{}", "app.php.events.v1", 0, i)
+
+
+def test_refresh_runs_scan_when_all_tests_pass(spark):
+    from eventide.plans.marts import refresh_marts
+    t = dt.datetime(2026, 3, 9, 0, 1)
+    report = {r.name: r.status for r in refresh_marts(
+        spark, _serving(spark, [_event(1, t, t), _event(2, t, t)]), "2026-03-09T00:05:00Z").collect()}
+    assert len(report) == 33
+    assert set(report.values()) == {"pass"}
+
+
+def test_refresh_skips_downstream_of_a_failure(spark):
+    from eventide.plans.marts import refresh_marts
+    t = dt.datetime(2026, 3, 9, 0, 1)
+    report = {r.name: r.status for r in refresh_marts(
+        spark, _serving(spark, [_event(1, t, None), _event(2, t, t, "unknown")]),
+        "2026-03-09T00:05:00Z").collect()}
+    assert report["not_null(stg_events.producer_latency_ms)"] == "fail"
+    assert report["accepted_values(stg_events.producer)"] == "fail"
+    assert report["not_null(fct_event_hourly.event_hour)"] == "skipped"
+    assert report["unique(dim_customer_orders.email)"] == "pass"
+    assert {s for n, s in report.items() if ": " in n} == {"skipped"}
