@@ -77,3 +77,34 @@ def late_events_hourly(accepted_with_arrival: DataFrame, delay_seconds: int = 10
     return (joined.groupBy(times.hour_of(F.col("occurred_at")).alias("event_hour"), "producer")
             .agg(F.count(F.lit(1)).alias("events"), F.count_if(late).cast("bigint").alias("late_events"),
                  F.max(F.when(late, lateness)).alias("max_lateness_seconds")))
+
+
+def violation_summary(validated: DataFrame) -> DataFrame:
+    """Per UTC day of arrival, topic and violation code: records with it.
+    Input: ``contract.validate_events`` output (with ``record_ts``)."""
+    return (validated.select(times.utc_date(F.col("record_ts")).alias("day"), "topic",
+                             F.explode("violations").alias("code"))
+            .groupBy("day", "topic", "code").agg(F.count(F.lit(1)).alias("records")))
+
+
+def capture_lag(records: DataFrame) -> DataFrame:
+    """Per captured table and hour of the source change: changes and the
+    delay from source commit (``ts_ms``) to broker arrival (``record_ts``),
+    mean, approximate p95 and maximum, in seconds. Undecodable messages and
+    messages without ``ts_ms`` are left out."""
+    from eventide.operators.cdc import CUSTOMERS, CUSTOMERS_TOPIC, ORDERS, ORDERS_TOPIC
+    from eventide.operators.keyed import parsed_once
+    env = F.from_json(F.col("value"), "op string, ts_ms bigint")
+    table_name = (F.when(F.col("topic") == ORDERS_TOPIC, F.lit(ORDERS.name))
+                  .when(F.col("topic") == CUSTOMERS_TOPIC, F.lit(CUSTOMERS.name)))
+    changed = F.timestamp_millis(F.col("e.ts_ms"))
+    lag = (F.unix_micros("record_ts") - F.col("e.ts_ms") * 1000) / 1e6
+    return (records.where(F.col("topic").isin(ORDERS_TOPIC, CUSTOMERS_TOPIC))
+            .select(table_name.alias("table_name"), "record_ts", "value")
+            .select(parsed_once(env, "table_name", "record_ts"))
+            .where(F.col("e.ts_ms").isNotNull())
+            .select("table_name", F.date_trunc("hour", changed).alias("change_hour"), lag.alias("lag"))
+            .groupBy("table_name", "change_hour")
+            .agg(F.count(F.lit(1)).alias("changes"), F.avg("lag").alias("avg_lag_seconds"),
+                 F.percentile_approx("lag", 0.95, 10000).alias("p95_lag_seconds"),
+                 F.max("lag").alias("max_lag_seconds")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.operators import cdc, marts
+from eventide.operators import cdc, marts, reports
 from eventide.plans import common
 from eventide.plans.common import open_tables
 
@@ -103,3 +103,8 @@ def cdc_reconcile(spark: SparkSession, folder: str, max_delta: int = MAX_DRIFT)
 def reconcile_passed(results: DataFrame) -> bool:
     """The run passes only when every pair passes."""
     return results.where(~F.col("passed")).limit(1).count() == 0
+
+
+def cdc_capture_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay from source commit to the change topic, per table and hour."""
+    return reports.capture_lag(open_tables(spark, folder).change_records)

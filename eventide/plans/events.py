@@ -110,3 +110,9 @@ def late_events_hourly(spark: SparkSession, folder: str, delay_seconds: int = 10
 def topic_offset_progress(spark: SparkSession, folder: str) -> DataFrame:
     t = open_tables(spark, folder)
     return reports.offset_progress([t.topic_records, t.change_records])
+
+
+def contract_violation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which contract rules each event topic breaks, per day of arrival."""
+    t = open_tables(spark, folder)
+    return reports.violation_summary(contract.validate_events(t.topic_records))

@@ -328,6 +328,18 @@ REFERENCE_SQL: dict[str, str] = {
               FROM d)
         SELECT question_id, rank, chunk_id, path, kind, content, distance FROM r WHERE rank <= k""",
     "sql_request_audit": None,
+    "cdc_capture_lag": """
+        WITH v AS (
+          SELECT CASE topic WHEN 'cdc.mysql.inventory.orders' THEN 'orders' ELSE 'customers' END AS table_name,
+                 record_ts,
+                 TRY_CAST(json_extract(CASE WHEN json_type(TRY_CAST(value AS JSON)) = 'OBJECT'
+                                            THEN TRY_CAST(value AS JSON) END, '$.ts_ms') AS BIGINT) AS ts_ms
+          FROM change_records
+          WHERE topic IN ('cdc.mysql.inventory.orders', 'cdc.postgres.public.customers'))
+        SELECT table_name, date_trunc('hour', make_timestamptz(ts_ms * 1000)) AS change_hour,
+               count(*) AS changes, avg((epoch_us(record_ts) - ts_ms * 1000) / 1e6) AS avg_lag_seconds,
+               max((epoch_us(record_ts) - ts_ms * 1000) / 1e6) AS max_lag_seconds
+        FROM v WHERE ts_ms IS NOT NULL GROUP BY ALL""",
 }
 
 REFERENCE_SQL = {k: v for k, v in REFERENCE_SQL.items() if v}
