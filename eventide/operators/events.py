@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from eventide.functions import jsonfmt, times
 from eventide.operators.keyed import latest_per_key, parsed_once
-from eventide.schemas import (DECODED_COLUMNS, EVENT_ORDER, EVENT_TOPICS, HISTORY_COLUMNS,
-                              RAW_EVENT, SERVING_COLUMNS)
+from eventide.schemas import (DECODED_COLUMNS, EVENT_ORDER, EVENT_TOPICS, RAW_EVENT,
+                              SERVING_COLUMNS)
 from eventide.sources.topics import select_topics
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
@@ -112,5 +112,4 @@ def encode_events(serving: DataFrame) -> DataFrame:
 
 
 __all__ = ["decode_events", "accepted_events", "to_serving", "to_history", "upsert_events",
-           "serving_from_history", "events_realtime", "history_rows", "encode_events",
-           "HISTORY_COLUMNS"]
+           "serving_from_history", "events_realtime", "history_rows", "encode_events"]

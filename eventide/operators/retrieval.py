@@ -306,9 +306,10 @@ def approximate_nearest_chunks(questions: DataFrame, chunks: DataFrame, lists: i
     """Inverted-file search: chunks are partitioned by k-means (cosine) into
     about sqrt(n) lists and each question scores only the chunks of its
     ``probes`` nearest lists (a third of them by default; with every chunk in
-    its two nearest lists that kept recall above 0.94 on the test collections). Distances are exact; a question whose probed
-    lists hold fewer than its k usable chunks is answered by the exact
-    search, so every question returns as many rows as the exact one.
+    its two nearest lists that kept recall above 0.94 on the test
+    collections). Distances are exact; a question whose probed lists hold
+    fewer than its k usable chunks is answered by the exact search, so every
+    question returns as many rows as the exact one.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
