@@ -59,3 +59,12 @@ def models(t: Tables, serving: dict[str, DataFrame] | None = None) -> dict[str,
     s["dim_customer_orders"] = marts.dim_customer_orders(
         s["stg_customers"], marts.order_summary(s["stg_orders"]))
     return s
+
+
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Expose the serving tables and the five models as temporary views, so
+    they can be queried with ``spark.sql`` under their usual names."""
+    views = models(open_tables(spark, folder))
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return sorted(views)
