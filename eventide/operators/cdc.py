@@ -91,18 +91,29 @@ def apply_changes(changes: DataFrame, table: CapturedTable,
     return current_state(latest_changes(changes, table), table)
 
 
+def _digest(value):
+    """SHA-256 of a message: identical messages share it, so deduplication
+    can shuffle 32 bytes instead of the message text."""
+    return F.unhex(F.sha2(value, 256))
+
+
 def change_counts(records: DataFrame) -> DataFrame:
     """Hourly captured changes per table and op; undecodable ones are
-    ``invalid`` and dated by broker time. Identical messages count once."""
+    ``invalid`` and dated by broker time. Identical messages (topic, key and
+    value) count once: each is parsed where it is read and only its digest
+    and parsed fields travel through the shuffle."""
     env = F.from_json(F.col("value"), T.StructType([T.StructField("op", T.StringType()),
                                                     T.StructField("ts_ms", T.LongType())]))
     table_name = (F.when(F.col("topic") == ORDERS_TOPIC, F.lit(ORDERS.name))
                   .when(F.col("topic") == CUSTOMERS_TOPIC, F.lit(CUSTOMERS.name)))
-    distinct = (records.where(F.col("topic").isin(ORDERS_TOPIC, CUSTOMERS_TOPIC))
-                .groupBy("topic", "key", "value").agg(F.min("record_ts").alias("record_ts")))
+    parsed = (records.where(F.col("topic").isin(ORDERS_TOPIC, CUSTOMERS_TOPIC))
+              .select("topic", "key", _digest(F.col("value")).alias("digest"), "record_ts",
+                      env.alias("e")))
+    distinct = (parsed.groupBy("topic", "key", "digest")
+                .agg(F.first("e").alias("e"), F.min("record_ts").alias("record_ts")))
     op = F.col("e.op")
     valid = op.isNotNull()
-    return (distinct.select(table_name.alias("table_name"), env.alias("e"), "record_ts")
+    return (distinct.select(table_name.alias("table_name"), "e", "record_ts")
             .select("table_name",
                     F.when(valid, op).otherwise(F.lit("invalid")).alias("op"),
                     F.date_trunc("hour", F.when(valid, F.timestamp_millis(F.col("e.ts_ms")))
@@ -112,12 +123,14 @@ def change_counts(records: DataFrame) -> DataFrame:
 
 
 def status_transitions(records: DataFrame) -> DataFrame:
-    """Order status moves seen in update messages, before -> after."""
+    """Order status moves seen in update messages, before -> after. Identical
+    (key, value) pairs count once; only digests and statuses are shuffled."""
     env = F.from_json(F.col("value"), change_envelope(ORDER_ROW))
-    return (records.where(F.col("topic") == ORDERS_TOPIC)
-            .select("key", "value").distinct()
-            .select(parsed_once(env))
-            .where(F.col("e.op") == "u")
-            .groupBy(F.col("e.before.status").alias("from_status"),
-                     F.col("e.after.status").alias("to_status"))
+    updates = (records.where(F.col("topic") == ORDERS_TOPIC)
+               .select("key", _digest(F.col("value")).alias("digest"), parsed_once(env))
+               .where(F.col("e.op") == "u")
+               .select("key", "digest", F.col("e.before.status").alias("from_status"),
+                       F.col("e.after.status").alias("to_status"))
+               .dropDuplicates(["key", "digest"]))
+    return (updates.groupBy("from_status", "to_status")
             .agg(F.count(F.lit(1)).alias("transitions")))

@@ -12,7 +12,7 @@ from eventide.session import in_parallel, new_run_dir, stage
 from eventide.sinks.scans import record_scan
 
 
-def _checks(spark, folder, kind, now=DEFAULT_NOW):
+def _run_checks(spark, folder, kind, now=DEFAULT_NOW):
     t = open_tables(spark, folder)
     checks = [c for c in quality.SCAN_CHECKS if c.kind == kind]
     serving = common.serving_tables(t)
@@ -21,13 +21,13 @@ def _checks(spark, folder, kind, now=DEFAULT_NOW):
 
 
 def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    res, _ = _checks(spark, folder, "row_count")
+    res, _ = _run_checks(spark, folder, "row_count")
     return res.select("table_name", F.col("observed_value").cast("bigint").alias("row_count"),
                       (F.col("outcome") == "pass").alias("passed"))
 
 
 def _column_check(spark, folder, kind, metric):
-    res, checks = _checks(spark, folder, kind)
+    res, checks = _run_checks(spark, folder, kind)
     column = F.regexp_extract("check_name", r"\(([^)]*)\)", 1)
     return res.select("table_name", column.alias("column_name"),
                       F.col("observed_value").cast("bigint").alias(metric),
