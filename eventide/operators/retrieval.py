@@ -145,6 +145,15 @@ def chunk(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
             .select("path", F.col("chunk_index").cast("int"), "content"))
 
 
+def chunk_counts(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
+                 text_col: str = "text") -> DataFrame:
+    """One row: files scanned and chunks they yield, in a single pass."""
+    stripped = docs.select(text.strip(F.col(text_col)).alias("_t"))
+    n = F.size(F.expr(_chunk_spans_sql("_t", size, overlap)))
+    return stripped.agg(F.count(F.lit(1)).alias("files"),
+                        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("chunks"))
+
+
 def identify_chunks(chunks: DataFrame) -> DataFrame:
     """Adds content_hash (SHA-256) and id (UUIDv5 of path:index:hash)."""
     h = hashing.sha256_hex(F.col("content"))
