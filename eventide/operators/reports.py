@@ -108,3 +108,18 @@ def capture_lag(records: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("changes"), F.avg("lag").alias("avg_lag_seconds"),
                  F.percentile_approx("lag", 0.95, 10000).alias("p95_lag_seconds"),
                  F.max("lag").alias("max_lag_seconds")))
+
+
+def payload_key_profile(history: DataFrame) -> DataFrame:
+    """Per event type and payload key: events carrying the key, the share of
+    that type's events, and how many of them hold a null value. The payload
+    is the envelope's open part, so this is where producer schemas drift."""
+    per_type = history.groupBy("event_type").agg(F.count(F.lit(1)).alias("type_events"))
+    keys = (history.where(F.col("payload").isNotNull())
+            .select("event_type", F.explode("payload").alias("payload_key", "payload_value"))
+            .groupBy("event_type", "payload_key")
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.count_if(F.col("payload_value").isNull()).cast("bigint").alias("null_values")))
+    return (keys.join(per_type, keys["event_type"].eqNullSafe(per_type["event_type"]))
+            .select(keys["event_type"], "payload_key", "events",
+                    (F.col("events") / F.col("type_events")).alias("share"), "null_values"))

@@ -116,3 +116,8 @@ def contract_violation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Which contract rules each event topic breaks, per day of arrival."""
     t = open_tables(spark, folder)
     return reports.violation_summary(contract.validate_events(t.topic_records))
+
+
+def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload keys per event type over the accepted history."""
+    return reports.payload_key_profile(history_rows(open_tables(spark, folder)))

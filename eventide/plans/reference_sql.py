@@ -328,6 +328,15 @@ REFERENCE_SQL: dict[str, str] = {
               FROM d)
         SELECT question_id, rank, chunk_id, path, kind, content, distance FROM r WHERE rank <= k""",
     "sql_request_audit": None,
+    "payload_key_profile": f"""WITH {DECODED_EVENTS},
+        per_type AS (SELECT event_type, count(*) AS type_events FROM accepted GROUP BY event_type),
+        k AS (SELECT event_type, unnest(map_keys(payload)) AS payload_key,
+                     unnest(map_values(payload)) AS payload_value
+              FROM accepted WHERE payload IS NOT NULL)
+        SELECT k.event_type, payload_key, count(*) AS events, count(*) / any_value(p.type_events) AS share,
+               count(*) FILTER (WHERE payload_value IS NULL) AS null_values
+        FROM k JOIN per_type p ON k.event_type IS NOT DISTINCT FROM p.event_type
+        GROUP BY k.event_type, payload_key""",
     "cdc_capture_lag": """
         WITH v AS (
           SELECT CASE topic WHEN 'cdc.mysql.inventory.orders' THEN 'orders' ELSE 'customers' END AS table_name,
