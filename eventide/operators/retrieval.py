@@ -34,6 +34,8 @@ CHUNK_OVERLAP = 200
 DEFAULT_K = 6
 MAX_K = 12
 EMBED_DIM = 32
+# Chunks an approximate search scores per question at least (64 x the largest k).
+CANDIDATES_PER_QUESTION = 64 * 12
 
 
 def glob_regex(glob: str) -> str:
@@ -314,9 +316,10 @@ def approximate_nearest_chunks(questions: DataFrame, chunks: DataFrame, lists: i
                                chunk_block: int = 65536, seed: int = 17) -> DataFrame:
     """Inverted-file search: chunks are partitioned by k-means (cosine) into
     about sqrt(n) lists and each question scores only the chunks of its
-    ``probes`` nearest lists (a third of them by default; with every chunk in
-    its two nearest lists that kept recall above 0.94 on the test
-    collections). Distances are exact; a question whose probed lists hold
+    ``probes`` nearest lists (by default 5% of the lists, or enough to score
+    at least ``CANDIDATES_PER_QUESTION`` chunks; every chunk sits in its two
+    nearest lists, so neighbours near a list boundary are found from either
+    side). Distances are exact; a question whose probed lists hold
     fewer than its k usable chunks is answered by the exact search, so every
     question returns as many rows as the exact one.
     """
@@ -331,7 +334,11 @@ def approximate_nearest_chunks(questions: DataFrame, chunks: DataFrame, lists: i
     # about sqrt(n) lists, but never lists so small that one question's k
     # nearest chunks scatter over many of them
     lists = lists or max(1, min(math.isqrt(n_chunks), n_chunks // (32 * MAX_K)))
-    probes = min(lists, probes or max(1, math.ceil(lists / 3)))
+    # probe 5% of the lists, but at least enough lists to score about
+    # CANDIDATES_PER_QUESTION chunks (small collections stay near exact)
+    mean_list = n_chunks / lists
+    probes = min(lists, probes or max(1, math.ceil(0.05 * lists),
+                                      math.ceil(CANDIDATES_PER_QUESTION / mean_list)))
     if lists < 2:
         # one list holds every chunk: the search is the exact one
         return nearest_chunks(questions, chunks, question_block, chunk_block)
