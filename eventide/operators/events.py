@@ -80,9 +80,10 @@ def serving_from_history(history: DataFrame) -> DataFrame:
 
 
 def events_realtime(records: DataFrame) -> DataFrame:
-    """Topic records -> the serving table's rows (decode, accept, project,
-    upsert)."""
-    return upsert_events(to_serving(accepted_events(decode_events(records))))
+    """Topic records -> the serving table's rows (decode, accept, keep the
+    last write per id, project). The winner is chosen before projecting, so
+    payload JSON is rendered once per event id, not once per delivery."""
+    return serving_from_history(accepted_events(decode_events(records)))
 
 
 def history_rows(records: DataFrame) -> DataFrame:
