@@ -74,21 +74,19 @@ def screen_sql(df: DataFrame, col: str = "sql_text", check_length: bool = True)
 def guarded_session(spark: SparkSession, tables: dict[str, DataFrame]) -> SparkSession:
     """A separate session where only the given tables are visible as views
     and ``parquet.`path``` style reads are off."""
+    import uuid
     guarded = spark.newSession()
     guarded.conf.set("spark.sql.runSQLOnFiles", "false")
+    tag = uuid.uuid4().hex[:12]
     for name, df in tables.items():
-        _register(guarded, name, df)
+        # A DataFrame belongs to its own session; hand it over through a
+        # global view unique to this guarded session, keeping it lazy.
+        shared = f"_guarded_{tag}_{name}"
+        df.createOrReplaceGlobalTempView(shared)
+        guarded.table(f"global_temp.{shared}").createOrReplaceTempView(name)
     return guarded
 
 
-def _register(session: SparkSession, name: str, df: DataFrame) -> None:
-    # A DataFrame belongs to its own session; re-plan it in the guarded one
-    # through its temp view name, keeping it lazy.
-    view = f"_guarded_src_{name}"
-    df.createOrReplaceGlobalTempView(view)
-    session.table(f"global_temp.{view}").createOrReplaceTempView(name)
-
-
 _UNSAFE = re.compile(r"(?i)(?<![\w])(reflect|try_reflect|java_method)\s*\(|(?<![\w])using(?![\w])")
 
 
