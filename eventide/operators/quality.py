@@ -105,6 +105,16 @@ def freshness(df: DataFrame, col: str, now: datetime | str) -> DataFrame:
                                              F.lit(False))))
 
 
+def freshness_by(df: DataFrame, col: str, by: str, now: datetime | str) -> DataFrame:
+    """Freshness per value of ``by`` (null is a group of its own): a stalled
+    producer shows here even while others keep the table fresh."""
+    now_ntz = times.ntz_literal(now)
+    return (df.groupBy(by).agg(F.max(F.col(col).cast("timestamp_ntz")).alias("newest"))
+            .withColumn("age_seconds", times.seconds_between(F.col("newest"), now_ntz))
+            .withColumn("passed", F.coalesce(F.col("age_seconds") < FRESHNESS_LIMIT_SECONDS,
+                                             F.lit(False))))
+
+
 def _table_metrics(df: DataFrame, checks: list[Check], now) -> DataFrame:
     """All non-duplicate checks of one table in one aggregate pass, returned
     as (check_name, observed_value) rows."""

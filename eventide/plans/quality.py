@@ -57,6 +57,11 @@ def check_freshness(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFr
                     "passed"))
 
 
+def serving_freshness_by_producer(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
+    t = open_tables(spark, folder)
+    return quality.freshness_by(common.events_realtime(t), "occurred_at", "producer", now)
+
+
 def quality_scan(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
     """All sixteen checks; each serving table is computed once and written to
     the checkpoint folder, then scanned by its fused and duplicate checks."""

@@ -328,6 +328,12 @@ REFERENCE_SQL: dict[str, str] = {
               FROM d)
         SELECT question_id, rank, chunk_id, path, kind, content, distance FROM r WHERE rank <= k""",
     "sql_request_audit": None,
+    "serving_freshness_by_producer": f"""WITH {DECODED_EVENTS}
+        SELECT producer, max(occurred_at) AS newest,
+               epoch(TIMESTAMPTZ '2026-03-09 00:05:00+00') - epoch(max(occurred_at)) AS age_seconds,
+               coalesce(epoch(TIMESTAMPTZ '2026-03-09 00:05:00+00') - epoch(max(occurred_at)) < 900, false)
+                 AS passed
+        FROM serving GROUP BY producer""",
     "payload_key_profile": f"""WITH {DECODED_EVENTS},
         per_type AS (SELECT event_type, count(*) AS type_events FROM accepted GROUP BY event_type),
         k AS (SELECT event_type, unnest(map_keys(payload)) AS payload_key,
