@@ -379,6 +379,20 @@ def approximate_nearest_chunks(questions: DataFrame, chunks: DataFrame, lists: i
     return kept.unionByName(exact)
 
 
+def recall_report(questions: DataFrame, chunks: DataFrame, **approx_options) -> DataFrame:
+    """Per k: questions, approximate hits and the share of them that the
+    exact search also returns."""
+    exact = nearest_chunks(questions, chunks).select("question_id", "chunk_id",
+                                                     F.lit(True).alias("exact"))
+    approx = approximate_nearest_chunks(questions, chunks, **approx_options)
+    ks = questions.select("question_id", "k")
+    return (approx.join(exact, ["question_id", "chunk_id"], "left").join(ks, "question_id")
+            .groupBy("k")
+            .agg(F.count_distinct("question_id").alias("questions"),
+                 F.count(F.lit(1)).alias("hits"),
+                 (F.count_if(F.col("exact").isNotNull()) / F.count(F.lit(1))).alias("recall")))
+
+
 def retrieve(questions: DataFrame, index: DataFrame) -> DataFrame:
     """Top-k hits with the chunk's path, kind and content."""
     hits = nearest_chunks(questions, index)
