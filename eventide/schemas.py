@@ -63,6 +63,8 @@ def change_envelope(row: T.StructType) -> T.StructType:
 
 
 EVENT_TOPICS = r"app[.](python|php)[.]events[.]v1"
+# The topics that pattern names, for filters a Parquet scan can push down.
+EVENT_TOPIC_NAMES = ["app.python.events.v1", "app.php.events.v1"]
 ORDERS_TOPIC = "cdc.mysql.inventory.orders"
 CUSTOMERS_TOPIC = "cdc.postgres.public.customers"
 

@@ -9,7 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from eventide.schemas import EVENT_TOPICS, TOPIC_RECORD
+from eventide.schemas import EVENT_TOPIC_NAMES, EVENT_TOPICS, TOPIC_RECORD
+
+# Patterns whose matching topics are known names: an equality filter on them
+# reaches the scan (row-group statistics, topic partition pruning).
+KNOWN_TOPICS = {EVENT_TOPICS: EVENT_TOPIC_NAMES}
 
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset"]
 
@@ -21,7 +25,10 @@ def topic_matches(topic: Column, pattern: str) -> Column:
 
 def select_topics(records: DataFrame, pattern: str = EVENT_TOPICS) -> DataFrame:
     """Records of every topic matching the pattern, repeats included."""
-    return records.where(topic_matches(F.col("topic"), pattern))
+    cond = topic_matches(F.col("topic"), pattern)
+    if pattern in KNOWN_TOPICS:
+        cond = F.col("topic").isin(KNOWN_TOPICS[pattern]) & cond
+    return records.where(cond)
 
 
 def scan_topics(sources: list[DataFrame], pattern: str = EVENT_TOPICS) -> DataFrame:

@@ -39,6 +39,11 @@ def test_topic_filter_reaches_the_scan(spark, sf):
     assert "EqualTo(topic,cdc.mysql.inventory.orders)" in plan
 
 
+def test_event_topics_reach_the_scan(spark, sf):
+    plan = _plan(events.event_decode(spark, sf))
+    assert "In(topic, [app.php.events.v1,app.python.events.v1])" in plan
+
+
 def test_json_parsed_once(spark, sf):
     plan = _plan(events.event_filter(spark, sf))
     assert plan.count("from_json") == 1
