@@ -103,20 +103,32 @@ def run_sql(session: SparkSession, sql: str, limit: int = DEFAULT_LIMIT) -> Data
 
 
 def run_statements(spark: SparkSession, session: SparkSession, requests: DataFrame,
-                   col: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
+                   col: str, limit: int = DEFAULT_LIMIT, workers: int = 4,
+                   chunk: int = 64) -> DataFrame:
     """Run each distinct statement of ``requests[col]`` once in the guarded
     session: (statement, row_count, rows as JSON lines, error).
 
-    Statements cannot run inside tasks, so each is its own Spark query; only
-    the statement texts and at most ``limit`` result rows per statement reach
-    the driver.
+    Statements cannot run inside tasks, so each is its own Spark query; up to
+    ``workers`` run side by side, taken ``chunk`` at a time from the distinct
+    statements, so only statement texts and at most ``limit`` result rows per
+    statement reach the driver.
     """
-    results = []
-    for row in requests.select(F.col(col).alias("s")).distinct().toLocalIterator():
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(sql: str):
         try:
-            df = run_sql(session, row.s, limit)
+            df = run_sql(session, sql, limit)
             rows = [r.j for r in df.select(F.to_json(F.struct("*")).alias("j")).collect()]
-            results.append((row.s, len(rows), "\n".join(rows), None))
+            return (sql, len(rows), "\n".join(rows), None)
         except Exception as exc:  # a failing statement is reported, not raised
-            results.append((row.s, None, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"))
+            return (sql, None, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}")
+
+    results, pending = [], []
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for row in requests.select(F.col(col).alias("s")).distinct().toLocalIterator():
+            pending.append(row.s)
+            if len(pending) == chunk:
+                results.extend(pool.map(one, pending))
+                pending = []
+        results.extend(pool.map(one, pending))
     return spark.createDataFrame(results, f"{col} string, row_count int, rows string, error string")
