@@ -35,7 +35,7 @@ DEFAULT_K = 6
 MAX_K = 12
 EMBED_DIM = 32
 # Chunks an approximate search scores per question at least (64 x the largest k).
-CANDIDATES_PER_QUESTION = 64 * 12
+CANDIDATES_PER_QUESTION = 64 * MAX_K
 
 
 def glob_regex(glob: str) -> str:
