@@ -153,13 +153,18 @@ clean AS (
 )
 """
 
-_W = "[[:alnum:]_]"
+# Decoded times are UTC wall clocks; as instants they are read in UTC.
+INSTANTS = ("timezone('UTC', occurred_at) AS occurred_at, "
+            "timezone('UTC', ingested_at) AS ingested_at")
 
 REFERENCE_SQL: dict[str, str] = {
-    "event_decode": f"WITH {DECODED_EVENTS} SELECT * EXCLUDE (record_ts) FROM decoded",
-    "event_filter": f"WITH {DECODED_EVENTS} SELECT * EXCLUDE (record_ts) FROM accepted",
+    "event_decode": f"""WITH {DECODED_EVENTS}
+        SELECT * EXCLUDE (record_ts) REPLACE ({INSTANTS}) FROM decoded""",
+    "event_filter": f"""WITH {DECODED_EVENTS}
+        SELECT * EXCLUDE (record_ts) REPLACE ({INSTANTS}) FROM accepted""",
     "history_projection": f"""WITH {DECODED_EVENTS}
-        SELECT * EXCLUDE (record_ts), CAST(occurred_at AS DATE) AS event_date FROM accepted""",
+        SELECT * EXCLUDE (record_ts) REPLACE ({INSTANTS}), CAST(occurred_at AS DATE) AS event_date
+        FROM accepted""",
     "events_upsert": f"""WITH {DECODED_EVENTS}
         SELECT event_id, event_type, event_version, producer, occurred_at, ingested_at,
                correlation_id, partition_key, source_topic, kafka_partition, kafka_offset
@@ -186,7 +191,8 @@ REFERENCE_SQL: dict[str, str] = {
                   RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)
                   - INTERVAL 10 SECOND AS watermark
           FROM accepted)
-        SELECT date_trunc('hour', occurred_at)::TIMESTAMPTZ AS event_hour, producer, count(*) AS events,
+        SELECT timezone('UTC', date_trunc('hour', occurred_at)) AS event_hour, producer,
+               count(*) AS events,
                count(*) FILTER (WHERE occurred_at < watermark) AS late_events,
                max(epoch(watermark) - epoch(occurred_at)) FILTER (WHERE occurred_at < watermark)
                  AS max_lateness_seconds
@@ -273,7 +279,8 @@ REFERENCE_SQL: dict[str, str] = {
         FROM clean WHERE metric = 'up'
         GROUP BY series, labels['job'], labels['instance'], window_start""",
     "target_uptime_daily": f"""WITH {SAMPLES}
-        SELECT labels['job'] AS job, labels['instance'] AS instance, CAST(ts AS DATE) AS day,
+        SELECT labels['job'] AS job, labels['instance'] AS instance,
+               CAST(timezone('UTC', ts) AS DATE) AS day,
                count(DISTINCT ts) AS samples, avg(CASE WHEN value = 1 THEN 1.0 ELSE 0.0 END) AS up_ratio
         FROM clean WHERE metric = 'up' GROUP BY ALL""",
     "topic_record_rate": f"""WITH {SAMPLES},
@@ -326,7 +333,8 @@ REFERENCE_SQL: dict[str, str] = {
               FROM q, c),
         r AS (SELECT *, row_number() OVER (PARTITION BY question_id ORDER BY round(distance, 12), chunk_id) AS rank
               FROM d)
-        SELECT question_id, rank, chunk_id, path, kind, content, distance FROM r WHERE rank <= k""",
+        SELECT question_id, CAST(rank AS INTEGER) AS rank, chunk_id, path, kind, content, distance
+        FROM r WHERE rank <= k""",
     "sql_request_audit": None,
     "serving_freshness_by_producer": f"""WITH {DECODED_EVENTS}
         SELECT producer, max(occurred_at) AS newest,
