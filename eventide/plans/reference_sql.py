@@ -241,7 +241,8 @@ REFERENCE_SQL: dict[str, str] = {
                      TRY_CAST(json_extract(v, '$.ts_ms') AS BIGINT) AS ts_ms,
                      record_ts FROM dv)
         SELECT table_name, coalesce(op0, 'invalid') AS op,
-               date_trunc('hour', CASE WHEN op0 IS NULL THEN record_ts ELSE make_timestamptz(ts_ms * 1000) END)
+               timezone('UTC', date_trunc('hour', timezone('UTC',
+                 CASE WHEN op0 IS NULL THEN record_ts ELSE make_timestamptz(ts_ms * 1000) END)))
                  AS change_hour,
                count(*) AS changes
         FROM p GROUP BY ALL""",
@@ -359,7 +360,9 @@ REFERENCE_SQL: dict[str, str] = {
                                             THEN TRY_CAST(value AS JSON) END, '$.ts_ms') AS BIGINT) AS ts_ms
           FROM change_records
           WHERE topic IN ('cdc.mysql.inventory.orders', 'cdc.postgres.public.customers'))
-        SELECT table_name, date_trunc('hour', make_timestamptz(ts_ms * 1000)) AS change_hour,
+        SELECT table_name,
+               timezone('UTC', date_trunc('hour', timezone('UTC', make_timestamptz(ts_ms * 1000))))
+                 AS change_hour,
                count(*) AS changes, avg((epoch_us(record_ts) - ts_ms * 1000) / 1e6) AS avg_lag_seconds,
                max((epoch_us(record_ts) - ts_ms * 1000) / 1e6) AS max_lag_seconds
         FROM v WHERE ts_ms IS NOT NULL GROUP BY ALL""",
