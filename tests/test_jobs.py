@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import inspect
 
+import pytest
+
 from eventide.__main__ import main
 from eventide.jobs import JOBS
 
@@ -24,3 +26,10 @@ def test_job_writes_output(spark, sf, tmp_path):
     out = tmp_path / "producers"
     JOBS["events_by_producer"](spark, sf).write.parquet(str(out))
     assert spark.read.parquet(str(out)).count() > 0
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_runs_on_odd_tables(spark, odd, name):
+    df = JOBS[name](spark, odd)
+    df.write.format("noop").mode("overwrite").save()
+    assert df.columns
