@@ -4,11 +4,11 @@
 from pyspark.sql import Column, functions as F
 
 # Strict ISO-8601 UTC instant: date, 'T', time, optional fraction, final 'Z'.
-ISO_UTC_INSTANT = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:[.](\d+))?Z$"
+ISO_UTC_INSTANT = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(?:[.](\d+))?Z\z"
 
 # RFC 3339 date-time, case-insensitive, with 'Z' or a numeric offset.
 RFC3339_DATE_TIME = (r"(?i)^(\d{4}-\d{2}-\d{2})T([01]\d|2[0-3]):[0-5]\d:([0-5]\d|60)"
-                     r"([.]\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)$")
+                     r"([.]\d+)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)\z")
 
 MILLIS_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 ISO_MILLIS_Z = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F, types as T
 
+from eventide.functions.jsonparse import json_object_as
 from eventide.operators.keyed import latest_per_key, parsed_once
 from eventide.schemas import CUSTOMER_ROW, CUSTOMERS_TOPIC, ORDER_ROW, ORDERS_TOPIC, change_envelope
 
@@ -51,7 +52,7 @@ def decode_changes(records: DataFrame, table: CapturedTable) -> DataFrame:
     """Change records of one table -> ``(op, <columns>, kafka_partition,
     kafka_offset)``. Unparsable messages, unknown ops and missing images are
     skipped; only declared columns are kept."""
-    env = F.from_json(F.col("value"), change_envelope(table.row), {"mode": "PERMISSIVE"})
+    env = json_object_as(F.col("value"), change_envelope(table.row))
     parsed = (records.where(F.col("topic") == table.topic)
               .select(parsed_once(env, "partition", "offset")))
     image = F.when(F.col("e.op") == "d", F.col("e.before")).otherwise(F.col("e.after"))

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from eventide.functions.jsonparse import json_object_as, last_value_per_key
 from eventide.functions import jsonfmt, times
 from eventide.operators.keyed import latest_per_key, parsed_once
 from eventide.schemas import (DECODED_COLUMNS, EVENT_ORDER, EVENT_TOPICS, RAW_EVENT,
                               SERVING_COLUMNS)
 from eventide.sources.topics import select_topics
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def decode_events(records: DataFrame, pattern: str = EVENT_TOPICS,
@@ -28,7 +29,7 @@ def decode_events(records: DataFrame, pattern: str = EVENT_TOPICS,
     Payload values are their string, the JSON text of another value, or null.
     ``keep`` names record columns (such as ``record_ts``) to carry along.
     """
-    raw = F.from_json(F.col("value"), RAW_EVENT, {"mode": "PERMISSIVE"})
+    raw = json_object_as(F.col("value"), RAW_EVENT)
     return (select_topics(records, pattern)
             .select(parsed_once(raw, "topic", "partition", "offset", *keep))
             .select(
@@ -41,7 +42,7 @@ def decode_events(records: DataFrame, pattern: str = EVENT_TOPICS,
                 times.parse_utc_millis(F.col("e.ingested_at")).alias("ingested_at"),
                 F.col("e.correlation_id").alias("correlation_id"),
                 F.col("e.partition_key").alias("partition_key"),
-                F.col("e.payload").alias("payload"),
+                last_value_per_key(F.col("e.payload")).alias("payload"),
                 F.col("topic").alias("source_topic"),
                 F.col("partition").alias("kafka_partition"),
                 F.col("offset").alias("kafka_offset"), *keep))

@@ -84,10 +84,16 @@ def guarded_session(spark: SparkSession, tables: dict[str, DataFrame]) -> SparkS
         shared = f"_guarded_{tag}_{name}"
         df.createOrReplaceGlobalTempView(shared)
         guarded.table(f"global_temp.{shared}").createOrReplaceTempView(name)
+    guarded.conf.set(_TABLES, ",".join(name.lower() for name in tables))
     return guarded
 
 
-_UNSAFE = re.compile(r"(?i)(?<![\w])(reflect|try_reflect|java_method)\s*\(|(?<![\w])using(?![\w])")
+#: Calls into Java, and scripts (``using`` before a quoted command).
+_UNSAFE = re.compile(r"(?i)(?<![\w])(reflect|try_reflect|java_method)\s*\(|(?<![\w])using\s*['\"]")
+#: A table name in the text of a parsed plan, and the names that ``with`` defines.
+_RELATION = re.compile(r"'UnresolvedRelation \[([^\]]*)\]")
+_DEFINED = re.compile(r"CTE \[([^\]]*)\]")
+_TABLES = "eventide.guarded.tables"
 
 
 def run_sql(session: SparkSession, sql: str, limit: int = DEFAULT_LIMIT) -> DataFrame:
@@ -99,6 +105,11 @@ def run_sql(session: SparkSession, sql: str, limit: int = DEFAULT_LIMIT) -> Data
         raise ValueError(row.why)
     if _UNSAFE.search(sql):
         raise ValueError("unsafe_call")
+    plan = session._jsparkSession.sessionState().sqlParser().parsePlan(sql).toString()
+    allowed = set(session.conf.get(_TABLES, "").split(","))
+    allowed |= {name.strip().lower() for names in _DEFINED.findall(plan) for name in names.split(",")}
+    if unknown := {name.lower() for name in _RELATION.findall(plan)} - allowed:
+        raise ValueError(f"unknown_table: {', '.join(sorted(unknown))}")
     return session.sql(sql).limit(limit)
 
 
@@ -121,7 +132,7 @@ def run_statements(spark: SparkSession, session: SparkSession, requests: DataFra
             rows = [r.j for r in df.select(F.to_json(F.struct("*")).alias("j")).collect()]
             return (sql, len(rows), "\n".join(rows), None)
         except Exception as exc:  # a failing statement is reported, not raised
-            return (sql, None, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}")
+            return (sql, None, None, f"{type(exc).__name__}: {exc}")
 
     results, pending = [], []
     with ThreadPoolExecutor(max_workers=workers) as pool:
