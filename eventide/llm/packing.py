@@ -9,6 +9,7 @@ rounded patterns are dealt to the pieces by their rank within their length.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Iterator
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.llm.token_counts import PRE_TOKEN, byte_letters
 from eventide.llm.words import WordTable, source_text, split_words
 from eventide.session import stage
 
@@ -25,17 +27,23 @@ PIECE_FIELDS = "start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class TokenIds:
-    """Token ids of texts, each distinct word encoded once by its tokenizer."""
+    """Token ids of texts, as the byte-level BPE tokenizer in a
+    ``tokenizer.json`` file gives them. Each distinct word is encoded once."""
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # where ids follow the order of merges, they serve as ranks of a faster encoder
+        letters = byte_letters()
+        ranks = {bytes(letters[c] for c in token): i for token, i in self.tokenizer.get_vocab().items()
+                 if token not in self.added}
+        self.words = tiktoken.Encoding("words", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
         self.table = WordTable(self._encode)
 
     def _encode(self, words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(
-            [source_text(w) for w in words], add_special_tokens=False)]
+        ids = [self.words.encode_ordinary(source_text(w)) for w in words]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((i for own in ids for i in own), np.uint32, int(sizes.sum()))
         return [flat], sizes
@@ -53,6 +61,12 @@ class TokenIds:
                 yield np.zeros(0, np.uint32)
 
 
+@functools.lru_cache(maxsize=1)
+def token_ids(path: str) -> TokenIds:
+    """One per Python process, so that the next task finds its words known."""
+    return TokenIds(path)
+
+
 def cut_documents(df: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 0,
                   key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per piece: ``key``, ``start``, ``length``, ``ids_crc32`` and
@@ -62,7 +76,7 @@ def cut_documents(df: DataFrame, tokenizer_file: str, capacity: int = 1024, end_
     kind = df.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = TokenIds(os.fspath(tokenizer_file))
+        ids_of = token_ids(os.fspath(tokenizer_file))
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)

@@ -56,7 +56,7 @@ class WordTable:
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[list[np.ndarray], np.ndarray]],
-                 limit: int = 500_000):
+                 limit: int = 300_000):
         self.encode, self.limit = encode, limit
         self._clear()
 
