@@ -7,6 +7,7 @@ piece can be given the bytes of the original text that it stands for.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -85,7 +86,7 @@ def utf8_sizes(text: str) -> np.ndarray:
 class PieceModel:
     """A SentencePiece BPE model with byte fallback, read from its file."""
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 300_000):
         from sentencepiece import sentencepiece_model_pb2
         spec = sentencepiece_model_pb2.ModelProto()
         with open(path, "rb") as file:
@@ -199,6 +200,12 @@ class PieceModel:
         return text
 
 
+@functools.lru_cache(maxsize=1)
+def model_of(path: str) -> PieceModel:
+    """One per Python process, so that the next task finds its words known."""
+    return PieceModel(path)
+
+
 def encode_pieces(df: DataFrame, model_file: str, text: str = "text",
                   keep: list[str] | None = None) -> DataFrame:
     """``df`` with the pieces of ``text`` and the text decoded from them.
@@ -212,7 +219,7 @@ def encode_pieces(df: DataFrame, model_file: str, text: str = "text",
     numbers = ArrayType(IntegerType(), False)
 
     def prepare():
-        model = PieceModel(os.fspath(model_file))
+        model = model_of(os.fspath(model_file))
 
         def compute(texts):
             found = model.encode([t or "" for t in texts])

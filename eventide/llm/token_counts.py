@@ -7,6 +7,7 @@ is left over is counted.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 
@@ -38,7 +39,7 @@ class ByteBpeCounter:
     their string stands in a text.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 300_000):
         import regex
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -88,6 +89,12 @@ class ByteBpeCounter:
         return extra
 
 
+@functools.lru_cache(maxsize=1)
+def counter_of(path: str) -> ByteBpeCounter:
+    """One per Python process, so that the next task finds its words known."""
+    return ByteBpeCounter(path)
+
+
 def count_tokens(df: DataFrame, tokenizer_file: str, text: str = "text",
                  keep: list[str] | None = None) -> DataFrame:
     """``df`` with ``n_bytes`` (UTF-8) and ``n_tokens`` of the column ``text``.
@@ -98,7 +105,7 @@ def count_tokens(df: DataFrame, tokenizer_file: str, text: str = "text",
     texts and the word table.
     """
     def prepare():
-        counter = ByteBpeCounter(os.fspath(tokenizer_file))
+        counter = counter_of(os.fspath(tokenizer_file))
 
         def compute(texts):
             texts = [t or "" for t in texts]
