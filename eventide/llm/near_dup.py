@@ -7,10 +7,9 @@ every one is filled in the end. Documents that agree on a band of the sketch are
 candidates, which are confirmed on their whole sets.
 
 Candidates are never paired with each other within a band. Each is compared
-with one centre of its band; what has become connected needs no more
-comparisons, and the rest is compared with other centres until nothing new is
-found. Only pairs still apart after that are compared one by one, where the
-sketches leave a link possible.
+with the band's hub, the member that meets most others in its bands. Two members
+can be linked without being connected through the hub only if they differ from
+it in the same shingles (see ``sharing``), so only those are compared.
 """
 
 from __future__ import annotations
@@ -158,8 +157,36 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * union).select("a", "b")
 
 
+def sharing(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of a band's ``members`` (``band``, ``node``, ``hub``,
+    ``part``, ``hub_part``) in different parts that may still be linked.
+
+    Let D(x) be the shingles that only one of x and the hub has, and k =
+    (100 - percent) / (100 + percent). Two sets are linked if they differ in at
+    most k times their summed sizes. If a is not linked with the hub but with b,
+    D(a) and D(b) therefore share more than (|D(b)| + k (|hub| - |b|)) / 2
+    shingles, and one of them is among the first |D(b)| - that number of D(b) in
+    any fixed order. Shingles that the hub lacks come first: they are the rarest.
+    """
+    near, far = F.col("set"), F.col("hub_set")
+    less, more = 100 - percent, 100 + percent
+    apart = members.select("hub", "node", "part", "hub_part").distinct()
+    differ = (apart.join(sets.select("node", F.col("shingles").alias("set")), "node")
+              .join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_set")), "hub")
+              .select("hub", "node", "part", (F.col("part") != F.col("hub_part")).alias("apart"),
+                      (F.size(far) - F.size(near)).alias("larger"),
+                      F.concat(F.sort_array(F.array_except(near, far)),
+                               F.sort_array(F.array_except(far, near))).alias("differ")))
+    differ = stage(sets.sparkSession, differ, "differences")
+    shared = F.floor((F.size("differ") * more + F.col("larger") * less) / (2 * more)).cast("int")
+    first = differ.select("hub", F.col("node").alias("b"), F.col("part").alias("b_part"),
+                          F.explode(F.slice("differ", F.lit(1), F.size("differ") - shared)).alias("shingle"))
+    every = differ.where("apart").select("hub", F.col("node").alias("a"), "part", F.explode("differ").alias("shingle"))
+    return every.join(first, ["hub", "shingle"]).where("part <> b_part").select("a", "b")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85,
-                    rounds: int = 4) -> DataFrame:
+                    turns: int = 2) -> DataFrame:
     """Groups of near-duplicate documents.
 
     Documents are linked when their shingle sets share at least ``percent``
@@ -167,7 +194,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     within a group, null without words), ``n_shingles``, ``component_id`` (the smallest key
     among all that can be reached over links, the document's own if none) and
     ``kept`` (the key is that of its component). Words are compared with A-Z in
-    lower case. A null or blank text is linked with nothing. Repeated rows each
+    lower case. ``turns`` is how often members of a band that its hub leaves apart
+    are compared with one of them before differences are looked at; it changes
+    the work, not the result. A null or blank text is linked with nothing. Repeated rows each
     come back. A null key names a component only if it has no other.
     """
     spark = df.sparkSession
@@ -179,36 +208,37 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
         F.first("n_shingles").alias("size"), F.first("bits").alias("bits"),
         F.first("bands").alias("bands")), "distinct-sets")
     bands = nodes.select("node", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("other"))
-    members = stage(spark, bands.join(shared.where("centre <> other").drop("other"), "band"), "bands")
+    shared = bands.groupBy("band").agg(F.count("*").alias("met")).where("met > 1")
+    members = stage(spark, bands.join(shared, "band"), "bands")
+    hubs = (members.join(members.groupBy("node").agg(F.sum("met").alias("weight")), "node")
+            .groupBy("band").agg(F.max(F.struct("weight", "node")).alias("hub")))
+    members = stage(spark, members.join(hubs.select("band", F.col("hub.node").alias("hub")), "band"), "bands")
 
     looks = nodes.select("node", "size", "bits")
     side = lambda n: looks.select(F.col("node").alias(n), F.col("size").alias(f"{n}_size"),
                                   F.col("bits").alias(f"{n}_bits"))
     likely = lambda pairs: (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
                             .where(possible(percent)).select("a", "b"))
-    pairs = stage(spark, likely(members.where("node <> centre").select(
-        F.col("centre").alias("a"), F.col("node").alias("b"))), "pairs")
+    ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+    pairs = stage(spark, likely(members.where("node <> hub").select(*ordered("node", "hub"))), "pairs")
     sets = whole_sets(df, nodes, members)
     tested = pairs
     edges = stage(spark, confirm(pairs, sets, percent), "links")
     labels = connect(edges)
-    for turn in range(rounds):
-        now = members.select("band", "node").join(labels, "node", "left").select(
-            "band", "node", F.coalesce("part", "node").alias("part"))
-        # bands whose members are still apart, with another centre for each
-        order = F.struct(F.xxhash64("node", "band", F.lit(turn)).alias("order"), "node", "part")
-        apart = now.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high"),
-                                        F.min(order).alias("centre")).where("low <> high")
-        now = now.join(apart.select("band", F.col("centre.node").alias("other"),
-                                    F.col("centre.part").alias("main")), "band").where("part <> main")
-        if turn == rounds - 1:
-            # the last turn compares what is apart from the centre with its whole band
-            everyone = members.select("band", F.col("node").alias("other")).join(
-                labels.select(F.col("node").alias("other"), F.col("part").alias("main")), "other", "left")
-            now = (stage(spark, now.drop("other", "main"), "apart").join(everyone, "band")
-                   .where("part <> coalesce(main, other)"))
-        fresh = now.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
+    for turn in range(turns + 1):
+        part = labels.select(F.col("node").alias("hub"), F.col("part").alias("hub_part"))
+        # a band of two is settled by its hub
+        now = members.where("met > 2").join(labels, "node", "left").join(part, "hub", "left").select(
+            "band", "node", "hub", F.coalesce("part", "node").alias("part"),
+            F.coalesce("hub_part", "hub").alias("hub_part"))
+        if turn < turns:
+            now = now.where("part <> hub_part")
+            order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "part")
+            centres = now.groupBy("band").agg(F.min(order).alias("centre"))
+            fresh = now.join(centres, "band").where("part <> centre.part").select(*ordered("node", "centre.node"))
+        else:
+            open_bands = now.where("part <> hub_part").select("band").distinct()
+            fresh = sharing(now.join(open_bands, "band"), sets, percent).select(*ordered("a", "b"))
         pairs = stage(spark, likely(fresh).join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = tested.union(pairs)
         found = stage(spark, confirm(pairs, sets, percent), "links")

@@ -96,7 +96,8 @@ def test_packing_places_every_token_once(spark):
     assert packing.pack_documents(documents(spark, ["x"]).where("false"), path).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("turns", [0, 2])
+def test_near_duplicates_equal_brute_force(spark, turns):
     texts = [None, "", " \n", "one two", "ONE  two", "one two three four five"]
     for group in range(6):
         base = words(group, 150)
@@ -105,6 +106,10 @@ def test_near_duplicates_equal_brute_force(spark):
             for _ in range(copy % 5):
                 own[rng.randrange(len(own))] = "edit"
             texts.append(" ".join(own))
+    chain = words(50, 150)
+    for step in range(10):  # each is linked with its neighbours only
+        chain[15 * step] = f"edit{step}"
+        texts.append(" ".join(chain))
     sets = []
     for text in texts:
         own = (text or "").lower().split()
@@ -115,7 +120,7 @@ def test_near_duplicates_equal_brute_force(spark):
             for j, b in enumerate(sets[:i]):
                 if a and b and 100 * len(a & b) >= 85 * len(a | b):
                     first[i] = first[j] = min(first[i], first[j])
-    rows = near_dup.near_duplicates(documents(spark, texts)).collect()
+    rows = near_dup.near_duplicates(documents(spark, texts), turns=turns).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
         i: (len(sets[i]), first[i], first[i] == i) for i in range(len(texts))}
     repeated = documents(spark, texts).union(documents(spark, texts).where("doc_id in (5, 6)"))
