@@ -3,15 +3,17 @@
     python -m eventide <job> <input-folder> [--out <path>] [--show N]
 
 With ``--out`` the result is written as Parquet; otherwise its first rows are
-printed. ``python -m eventide --list`` names the jobs.
+printed. ``python -m eventide --list`` names the jobs. The exit code is 1 when a
+scan, refresh or reconciliation finds a failure.
 """
 
 from __future__ import annotations
 
 import argparse
+import sys
 
-from eventide.jobs import JOBS
-from eventide.session import build_session
+from eventide.jobs import JOBS, PASSED
+from eventide.session import build_session, stage
 
 
 def main(argv=None) -> None:
@@ -29,10 +31,15 @@ def main(argv=None) -> None:
         parser.error(f"unknown job {args.job!r} or missing input folder")
     spark = build_session()
     result = JOBS[args.job](spark, args.folder)
+    passed = PASSED.get(args.job)
+    if passed:
+        result = stage(spark, result, args.job)  # judged as it is reported
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=80)
+    if passed and not passed(result):
+        sys.exit(1)
 
 
 if __name__ == "__main__":

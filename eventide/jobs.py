@@ -3,6 +3,7 @@ schedulers that start jobs by name."""
 
 from __future__ import annotations
 
+from eventide.operators.quality import scan_failed
 from eventide.plans import answers, cdc, events, marts, metrics, quality, retrieval
 
 JOBS = {
@@ -54,3 +55,11 @@ JOBS = {
     "sql_screen": answers.sql_screen, "sql_request_audit": answers.sql_request_audit,
     "guarded_query": answers.guarded_query,
 }
+
+# Jobs that judge the data, and whether their result is a pass.
+PASSED = {
+    "quality_scan": lambda result: not scan_failed(result),
+    "scan_results": lambda result: not scan_failed(result),
+    "mart_refresh": marts.refresh_passed,
+    "cdc_reconcile": cdc.reconcile_passed,
+}

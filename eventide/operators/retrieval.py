@@ -10,6 +10,7 @@ local top-k, and a final ranking per question merges the blocks.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,6 @@ CHUNK_OVERLAP = 200
 DEFAULT_K = 6
 MAX_K = 12
 EMBED_DIM = 32
-# Chunks an approximate search scores per question at least (64 x the largest k).
-CANDIDATES_PER_QUESTION = 64 * MAX_K
 
 
 def glob_regex(glob: str) -> str:
@@ -97,26 +96,35 @@ def classify_sources(df: DataFrame) -> DataFrame:
     return df.select("path", source_kind(F.col("path")).alias("kind"))
 
 
-def _chunk_spans_sql(t: str, size: int, overlap: int) -> str:
+def _chunk_spans_sql(size: int, overlap: int) -> str:
     """SQL folding over a bounded sequence: three phases per chunk (find the
-    last newline, settle the end, cut and advance)."""
+    last newline, settle the end, cut and advance).
+
+    It reads a text from ``_blocks``, its consecutive pieces of ``size`` code
+    points, and ``_n``, its length. A window lies in two neighbouring blocks, so
+    the time of a step doesn't depend on the length of the text.
+    """
     half = size // 2
     step = max(half - overlap, 1)
-    n = f"(length({t}) div {step} + 2) * 3"
-    piece = text.strip_sql(f"substring({t}, acc.start + 1, acc.stop - acc.start)")
+
+    def window(skip: int, length: str) -> str:
+        return (f"substring(concat(coalesce(get(_blocks, acc.start div {size}), ''), "
+                f"coalesce(get(_blocks, acc.start div {size} + 1), '')), "
+                f"acc.start % {size} + {skip + 1}, {length})")
+
+    piece = text.strip_sql(window(0, "acc.stop - acc.start"))
     return f"""aggregate(
-      sequence(1, {n}),
-      named_struct('start', 0, 'hit', 0, 'stop', 0, 'phase', 0, 'done', length({t}) = 0,
+      sequence(1, (_n div {step} + 2) * 3),
+      named_struct('start', 0, 'hit', 0, 'stop', 0, 'phase', 0, 'done', _n = 0,
                    'chunks', cast(array() as array<string>)),
       (acc, i) -> CASE
         WHEN acc.done THEN acc
         WHEN acc.phase = 0 THEN named_struct(
           'start', acc.start,
-          'hit', CASE WHEN acc.start + {size} < length({t})
-                      THEN instr(reverse(substring({t}, acc.start + {half} + 1,
-                                                   {size} - {half})), '\\n')
+          'hit', CASE WHEN acc.start + {size} < _n
+                      THEN instr(reverse({window(half, str(size - half))}), '\\n')
                       ELSE 0 END,
-          'stop', least(acc.start + {size}, length({t})), 'phase', 1, 'done', false,
+          'stop', least(acc.start + {size}, _n), 'phase', 1, 'done', false,
           'chunks', acc.chunks)
         WHEN acc.phase = 1 THEN named_struct(
           'start', acc.start, 'hit', acc.hit,
@@ -125,13 +133,20 @@ def _chunk_spans_sql(t: str, size: int, overlap: int) -> str:
           'phase', 2, 'done', false, 'chunks', acc.chunks)
         ELSE named_struct(
           'start', greatest(acc.stop - {overlap}, acc.start + 1), 'hit', 0, 'stop', acc.stop,
-          'phase', 0, 'done', acc.stop >= length({t}),
+          'phase', 0, 'done', acc.stop >= _n,
           'chunks', CASE WHEN length({piece}) > 0
                          THEN concat(acc.chunks, array({piece})) ELSE acc.chunks END)
       END,
       acc -> acc.chunks)"""
 
 
+def _blocks(docs: DataFrame, size: int, text_col: str) -> DataFrame:
+    """Stripped texts as blocks of ``size`` code points, and their lengths."""
+    stripped = docs.withColumn("_t", text.strip(F.col(text_col)))
+    cut = F.regexp_extract_all("_t", F.lit(f"(?s).{{1,{size}}}"), F.lit(0))
+    return stripped.withColumn("_blocks", cut).withColumn("_n", F.length("_t"))
+
+
 def chunk(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
           text_col: str = "text") -> DataFrame:
     """(path, text) -> (path, chunk_index, content).
@@ -141,19 +156,18 @@ def chunk(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
     window; consecutive pieces overlap by ``overlap``. Empty pieces take no
     index.
     """
-    stripped = docs.select("path", text.strip(F.col(text_col)).alias("_t"))
-    spans = F.expr(_chunk_spans_sql("_t", size, overlap))
-    return (stripped.select("path", F.posexplode(spans).alias("chunk_index", "content"))
+    spans = F.expr(_chunk_spans_sql(size, overlap))
+    return (_blocks(docs, size, text_col)
+            .select("path", F.posexplode(spans).alias("chunk_index", "content"))
             .select("path", F.col("chunk_index").cast("int"), "content"))
 
 
 def chunk_counts(docs: DataFrame, size: int = CHUNK_SIZE, overlap: int = CHUNK_OVERLAP,
                  text_col: str = "text") -> DataFrame:
     """One row: files scanned and chunks they yield, in a single pass."""
-    stripped = docs.select(text.strip(F.col(text_col)).alias("_t"))
-    n = F.size(F.expr(_chunk_spans_sql("_t", size, overlap)))
-    return stripped.agg(F.count(F.lit(1)).alias("files"),
-                        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("chunks"))
+    n = F.size(F.expr(_chunk_spans_sql(size, overlap)))
+    return _blocks(docs, size, text_col).agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("chunks"))
 
 
 def identify_chunks(chunks: DataFrame) -> DataFrame:
@@ -290,93 +304,111 @@ def nearest_chunks(questions: DataFrame, chunks: DataFrame, question_block: int
     return _score_blocks(q_rep, c_rep, ["qb", "cb"]).drop("k")
 
 
-def _nearest_lists_fn(centers, probes: int, col: str = "embedding"):
-    """Per question, the ``probes`` lists whose centers are nearest by cosine
-    (centers are few: about the square root of the chunk count)."""
+@dataclass
+class Lists:
+    """k-means centres that split a collection into lists, how many chunks each
+    list holds, and how many lists a question probes. All of it is bounded by
+    the number of lists."""
+
+    centers: np.ndarray
+    sizes: np.ndarray
+    probes: int
+
+
+def _nearest_lists_fn(centers, col: str, sizes=None, probes: int = 1):
+    """Adds ``lists``, those with the nearest centres by cosine, nearest first:
+    ``probes`` of them, and more where these hold fewer than ``k`` chunks."""
     import numpy as np
-    import pandas as pd
-    cm = np.asarray(centers, dtype=np.float64)
-    cm = cm / np.maximum(np.linalg.norm(cm, axis=1, keepdims=True), 1e-300)
 
     def nearest(batches):
         for pdf in batches:
             if pdf.empty:
-                yield pdf.assign(lists=pd.Series([], dtype=object))
                 continue
-            qm = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf[col]])
-            qm /= np.linalg.norm(qm, axis=1, keepdims=True)
-            order = np.argsort(-(qm @ cm.T), axis=1)[:, :probes]
-            yield pdf.assign(lists=[row.astype(np.int32).tolist() for row in order])
+            m = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf[col]])
+            near = m @ centers.T if len(centers) else np.zeros((len(m), 0))
+            order = np.argsort(-near, axis=1, kind="stable")
+            count = np.full(len(m), probes)
+            if sizes is not None:
+                held = np.cumsum(sizes[order], axis=1)
+                count = np.maximum(count, 1 + (held < pdf["k"].to_numpy()[:, None]).sum(axis=1))
+            yield pdf.assign(lists=[row[:n].astype(np.int32).tolist() for row, n in zip(order, count)])
 
     return nearest
 
 
-def approximate_nearest_chunks(questions: DataFrame, chunks: DataFrame, lists: int | None = None,
-                               probes: int | None = None, question_block: int = 2048,
-                               chunk_block: int = 65536, seed: int = 17) -> DataFrame:
-    """Inverted-file search: chunks are partitioned by k-means (cosine) into
-    about sqrt(n) lists and each question scores only the chunks of its
-    ``probes`` nearest lists (by default 5% of the lists, or enough to score
-    at least ``CANDIDATES_PER_QUESTION`` chunks; every chunk sits in its two
-    nearest lists, so neighbours near a list boundary are found from either
-    side). Distances are exact; a question whose probed lists hold
-    fewer than its k usable chunks is answered by the exact search, so every
-    question returns as many rows as the exact one.
+def _file_chunks(chunks: DataFrame, centers) -> DataFrame:
+    """Usable chunks with the one ``list`` that each belongs to."""
+    return (usable_vectors(chunks.select("id", "vector"), "vector")
+            .mapInPandas(_nearest_lists_fn(centers, "vector"), "id string, vector array<float>, lists array<int>")
+            .select("id", "vector", F.col("lists")[0].alias("list")))
+
+
+def fit_lists(questions: DataFrame, chunks: DataFrame, lists: int | None = None, probes: int | None = None,
+              recall: float = 0.95, sample_questions: int = 512, seed: int = 17) -> Lists:
+    """Splits a collection into lists, by default the square root of its size
+    and at most 1024, and finds how many of them a question has to probe.
+
+    The centres are fitted on at most 256 chunks per list. Without ``probes``,
+    at most ``sample_questions`` questions are searched exactly, and as many
+    lists are probed as hold the share ``recall`` of what they find.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     q = usable_vectors(questions.select("question_id", "embedding", "k"), "embedding")
     c = usable_vectors(chunks.select("id", "vector"), "vector")
-    n_chunks = c.count()
-    if n_chunks == 0:
-        return nearest_chunks(questions, chunks, question_block, chunk_block)
-    # about sqrt(n) lists, but never lists so small that one question's k
-    # nearest chunks scatter over many of them
-    lists = lists or max(1, min(math.isqrt(n_chunks), n_chunks // (32 * MAX_K)))
-    # probe 5% of the lists, but at least enough lists to score about
-    # CANDIDATES_PER_QUESTION chunks (small collections stay near exact)
-    mean_list = n_chunks / lists
-    probes = min(lists, probes or max(1, math.ceil(0.05 * lists),
-                                      math.ceil(CANDIDATES_PER_QUESTION / mean_list)))
-    if lists < 2:
-        # one list holds every chunk: the search is the exact one
-        return nearest_chunks(questions, chunks, question_block, chunk_block)
-    features = c.withColumn("features", array_to_vector(F.transform(
-        "vector", lambda x: x.cast("double") / _norm(F.col("vector")))))
-    model = KMeans(k=lists, distanceMeasure="cosine", seed=seed, maxIter=20,
-                   featuresCol="features", predictionCol="list").fit(features)
-    centers = [list(map(float, v)) for v in model.clusterCenters()]
-    # soft assignment: each chunk joins its `spill` nearest lists, so a
-    # neighbour lying near a list boundary is found from either side
-    spill = min(lists, 2)
-    assigned = (c.mapInPandas(_nearest_lists_fn(centers, spill, "vector"),
-                              "id string, vector array<float>, lists array<int>")
-                .select("id", "vector", F.explode("lists").alias("list")))
-    sizes = assigned.groupBy("list").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "subs", F.greatest(F.lit(1), F.ceil(F.col("n") / chunk_block)).cast("int"))
-    # one row per list: bounded by the number of lists, safe to broadcast
-    sizes = F.broadcast(sizes.select("list", "subs"))
-    qb = max(1, math.ceil(q.count() * probes / max(len(centers), 1) / question_block))
-    probed = q.mapInPandas(_nearest_lists_fn(centers, probes),
+    count = c.count()
+    if not count:
+        return Lists(np.zeros((0, 1)), np.zeros(0, np.int64), 0)
+    lists = lists or min(1024, math.isqrt(count))
+    features = c.orderBy(F.xxhash64("id")).limit(256 * lists).select(
+        array_to_vector(F.col("vector").cast("array<double>")).alias("features"))
+    if lists > 1:
+        model = KMeans(k=lists, distanceMeasure="cosine", seed=seed, maxIter=10).fit(features)
+        centers = np.array(model.clusterCenters())
+    else:
+        centers = np.array([r.features.toArray() for r in features.limit(1).collect()])
+    centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
+    filed = _file_chunks(chunks, centers).select(F.col("id").alias("chunk_id"), "list")
+    sizes = np.zeros(len(centers), np.int64)
+    for row in filed.groupBy("list").count().collect():
+        sizes[row.list] = row["count"]
+    if probes is None:
+        sample = q.orderBy(F.xxhash64("question_id")).limit(sample_questions)
+        order = sample.mapInPandas(_nearest_lists_fn(centers, "embedding", probes=len(centers)),
+                                   "question_id long, embedding array<float>, k int, lists array<int>")
+        found = nearest_chunks(sample, chunks).join(filed, "chunk_id").join(order, "question_id")
+        needed = np.zeros(len(centers) + 1)
+        for row in found.groupBy(F.array_position("lists", F.col("list")).alias("probe")).count().collect():
+            needed[row.probe] = row["count"]
+        probes = max(1, int(np.searchsorted(np.cumsum(needed), recall * needed.sum())))
+    return Lists(centers, sizes, min(probes, len(centers)))
+
+
+def approximate_nearest_chunks(questions: DataFrame, chunks: DataFrame, index: Lists | None = None,
+                               question_block: int = 2048, chunk_block: int = 65536, **fit) -> DataFrame:
+    """Cosine top-k over the lists nearest to each question: the result of
+    ``nearest_chunks``, but for some neighbours filed elsewhere.
+
+    ``index`` comes from ``fit_lists`` and can serve many searches of the same
+    chunks; without it one is fitted, with ``fit`` as its settings. Distances are
+    exact, and every question gets k chunks if the collection has them.
+    """
+    index = index or fit_lists(questions, chunks, **fit)
+    q = usable_vectors(questions.select("question_id", "embedding", "k"), "embedding")
+    probed = q.mapInPandas(_nearest_lists_fn(index.centers, "embedding", index.sizes, index.probes),
                            "question_id long, embedding array<float>, k int, lists array<int>")
+    # large lists are cut, so that every task holds a bounded block of chunks
+    parts = F.lit(np.maximum(1, -(-index.sizes // chunk_block)).tolist()).cast("array<int>")
+    of_list = F.get(parts, F.col("list"))
+    turns = max(1, math.ceil(q.count() / question_block))
     q_rep = (probed.select("question_id", "embedding", "k", F.explode("lists").alias("list"))
-             .join(sizes, "list")
-             .withColumn("sub", F.explode(F.sequence(F.lit(0), F.col("subs") - 1)))
-             .withColumn("qb", F.pmod(F.xxhash64("question_id"), F.lit(qb)))
-             .drop("subs"))
-    c_rep = (assigned.join(sizes, "list")
-             .withColumn("sub", F.pmod(F.xxhash64("id"), F.col("subs")))
-             .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(qb - 1))))
-             .drop("subs"))
-    approx = _score_blocks(q_rep, c_rep, ["list", "sub", "qb"])
-    got = approx.groupBy("question_id", "k").agg(F.count(F.lit(1)).alias("n"))
-    short = (q.join(got.select("question_id", "n"), "question_id", "left")
-             .where(F.coalesce("n", F.lit(0)) < F.least(F.col("k"), F.lit(n_chunks)))
-             .select("question_id", "embedding", "k"))
-    exact = nearest_chunks(short, chunks, question_block, chunk_block)
-    kept = approx.join(short.select("question_id"), "question_id", "left_anti").drop("k")
-    return kept.unionByName(exact)
+             .withColumn("sub", F.explode(F.sequence(F.lit(0), of_list - 1)))
+             .withColumn("qb", F.pmod(F.xxhash64("question_id"), F.lit(turns)).cast("int")))
+    c_rep = (_file_chunks(chunks, index.centers)
+             .withColumn("sub", F.pmod(F.xxhash64("id"), of_list).cast("int"))
+             .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(turns - 1)))))
+    return _score_blocks(q_rep, c_rep, ["list", "sub", "qb"]).drop("k")
 
 
 def recall_report(questions: DataFrame, chunks: DataFrame, **approx_options) -> DataFrame:

@@ -57,13 +57,11 @@ def publish_models(spark: SparkSession, serving: dict[str, DataFrame], buckets:
     available)."""
     built = dict(serving)
     root = new_run_dir(spark, "marts")
-    suffix = root.rsplit("-", 1)[-1][:8]
     for name, (kind, _parents, key) in MODELS.items():
         if only is not None and name not in only:
             continue
         df = _build(name, built)
-        table = name if kind == "view" else f"{name}_{suffix}"
-        built[name] = materialize(spark, df, table, kind, key, buckets,
+        built[name] = materialize(spark, df, name, kind, key, buckets,
                                   location=f"{root}/{name}" if kind == "table" else None)
     return built
 
@@ -71,7 +69,9 @@ def publish_models(spark: SparkSession, serving: dict[str, DataFrame], buckets:
 def model_materialize(spark: SparkSession, folder: str, buckets: int = 3) -> DataFrame:
     """Publish the five models and report their kind and row counts."""
     t = open_tables(spark, folder)
-    built = publish_models(spark, common.serving_tables(t), buckets)
+    serving = in_parallel({name: (lambda df=df, name=name: stage(spark, df, name))
+                           for name, df in common.serving_tables(t).items()})
+    built = publish_models(spark, serving, buckets)
     out = None
     for name, (kind, _p, _k) in MODELS.items():
         part = built[name].agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -100,7 +100,6 @@ def refresh_marts(spark: SparkSession, serving: dict[str, DataFrame], now=DEFAUL
                            for name, df in serving.items()})
     built = dict(serving)
     root = new_run_dir(spark, "marts")
-    suffix = root.rsplit("-", 1)[-1][:8]
 
     def test_model(table: str) -> dict[str, int]:
         """Failures of every test of one model, in a single job."""
@@ -124,8 +123,7 @@ def refresh_marts(spark: SparkSession, serving: dict[str, DataFrame], now=DEFAUL
 
     def build_and_test(name: str) -> dict[str, int]:
         kind, _parents, key = MODELS[name]
-        table = name if kind == "view" else f"{name}_{suffix}"
-        built[name] = materialize(spark, _build(name, built), table, kind, key, buckets,
+        built[name] = materialize(spark, _build(name, built), name, kind, key, buckets,
                                   location=f"{root}/{name}" if kind == "table" else None)
         return test_model(name)
 

@@ -72,10 +72,11 @@ def quality_scan(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame
 
 
 def scan_results(spark: SparkSession, folder: str, scan_id: str = "scan-1",
-                 now=DEFAULT_NOW) -> DataFrame:
-    """Appends this scan's outcomes to the results table; returns them."""
+                 now=DEFAULT_NOW, path: str | None = None) -> DataFrame:
+    """Appends this scan's outcomes to the results table at ``path`` (by default
+    a new one); returns them."""
     results = quality_scan(spark, folder, now)
-    return record_scan(spark, results, scan_id, now, new_run_dir(spark, "scan-results"))
+    return record_scan(spark, results, scan_id, now, path or new_run_dir(spark, "scan-results"))
 
 
 def test_not_null(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,5 +23,6 @@ def record_scan(spark: SparkSession, results: DataFrame, scan_id: str, scanned_a
     """Append one scan's rows; returns the rows of that scan read back."""
     rows = scan_records(results, scan_id, scanned_at)
     rows.write.mode("append").partitionBy("scan_id").parquet(path)
-    return (spark.read.parquet(path).where(F.col("scan_id") == scan_id)
+    # ids are text, also where the folder names look like numbers or dates
+    return (spark.read.schema(rows.schema).parquet(path).where(F.col("scan_id") == scan_id)
             .select("scan_id", "scanned_at", "check_name", "outcome", "observed_value", "details"))

@@ -7,7 +7,9 @@ import inspect
 import pytest
 
 from eventide.__main__ import main
-from eventide.jobs import JOBS
+from eventide.jobs import JOBS, PASSED
+from eventide.sinks.models import materialize
+from eventide.sinks.scans import record_scan
 
 
 def test_every_job_takes_spark_and_folder():
@@ -33,3 +35,25 @@ def test_job_runs_on_odd_tables(spark, odd, name):
     df = JOBS[name](spark, odd)
     df.write.format("noop").mode("overwrite").save()
     assert df.columns
+
+
+def test_published_name_reads_the_newest_version(spark, tmp_path):
+    for value in (1, 2):
+        df = spark.createDataFrame([(value,)], "v int")
+        shown = materialize(spark, df, "made_up_mart", "table", "v", location=str(tmp_path))
+        assert [r.v for r in shown.collect()] == [value]
+    assert [r.v for r in spark.table("default.made_up_mart").collect()] == [2]
+
+
+def test_scans_share_one_table_and_keep_text_ids(spark, tmp_path):
+    results = spark.createDataFrame([("t", "rows", "pass", 3.0)],
+                                    "table_name string, check_name string, outcome string, observed_value double")
+    for scan_id in ("007", "2026-03-01"):
+        rows = record_scan(spark, results, scan_id, "2026-03-09T00:05:00Z", str(tmp_path / "scans")).collect()
+        assert [(r.scan_id, r.check_name, r.observed_value) for r in rows] == [(scan_id, "t: rows", 3.0)]
+
+
+def test_failed_check_is_no_pass(spark):
+    for outcome in ("pass", "fail"):
+        made = spark.createDataFrame([("pass",), (outcome,)], "outcome string")
+        assert PASSED["quality_scan"](made) == (outcome == "pass")
