@@ -28,8 +28,9 @@ def keep_regular(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, and all without words."""
-    return near_dup.keep_distinct(docs)
+    """One document of each group of near duplicates, which share at least 80 % of
+    their shingles, and all without words."""
+    return near_dup.keep_distinct(docs, percent=80)
 
 
 def hide_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ it in the same shingles (see ``sharing``), so only those are compared.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,10 +27,21 @@ from eventide.llm.shingles import WordHasher, mix, windows
 from eventide.session import stage
 
 WORDS = 5
-BANDS, ROWS = 24, 6
-PLACES = BANDS * ROWS
+#: Places that a sketch has at most, and the share of linked pairs that may agree on no band.
+MOST_PLACES, MISSED = 192, 1.5e-5
 #: Odd factors that make one number of the places of a band, different for each place.
-FACTORS = mix(np.arange(1, PLACES + 1, dtype=np.uint64)) | np.uint64(1)
+FACTORS = mix(np.arange(1, MOST_PLACES + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def layout(percent: int) -> tuple[int, int]:
+    """Bands, and places in each, that show all but ``MISSED`` of the pairs which
+    are just similar enough. Longer bands bring fewer candidates in vain."""
+    for rows in range(6, 0, -1):
+        alike = min((percent / 100) ** rows, 1 - 1e-9)
+        bands = math.ceil(math.log(MISSED) / math.log1p(-alike))
+        if bands * rows <= MOST_PLACES:
+            return bands, rows
+    raise ValueError(f"{percent} percent is too little for a sketch of {MOST_PLACES} places")
 
 
 def shingle_set(hasher: WordHasher, text: str | None) -> np.ndarray:
@@ -43,7 +56,7 @@ def node_of(shingles: np.ndarray) -> int | None:
     return int(mix(shingles).sum(dtype=np.uint64).astype(np.int64)) if len(shingles) else None
 
 
-def sketch(shingles: np.ndarray, places: int = PLACES) -> np.ndarray:
+def sketch(shingles: np.ndarray, places: int) -> np.ndarray:
     """Fast similarity sketch of a non-empty set. The share of equal places of
     two sketches estimates the similarity of their sets."""
     out = np.full(places, np.iinfo(np.uint64).max)
@@ -60,9 +73,11 @@ def sketch(shingles: np.ndarray, places: int = PLACES) -> np.ndarray:
     return out
 
 
-def add_sketches(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
+def add_sketches(df: DataFrame, text: str, keep: list[str], percent: int) -> DataFrame:
     """``keep`` and ``node`` (a hash of the whole set; null if empty),
     ``n_shingles``, ``bands`` and ``bits`` (one bit per place)."""
+    n_bands, n_rows = layout(percent)
+
     def prepare():
         hasher = WordHasher()
 
@@ -75,14 +90,14 @@ def add_sketches(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
                     nodes.append(None)
                     continue
                 nodes.append(node_of(own))
-                made = sketch(own)
-                bands.append((made * FACTORS).reshape(BANDS, ROWS).sum(axis=1, dtype=np.uint64))
+                made = sketch(own, n_bands * n_rows)
+                bands.append((made * FACTORS[:len(made)]).reshape(n_bands, n_rows).sum(axis=1, dtype=np.uint64))
                 bits.append(np.packbits((mix(made) & np.uint64(1)).astype(bool)).view(np.uint8))
             filled = np.array([n is not None for n in nodes])
             band = mix(np.concatenate(bands)).astype(np.int64) if bands else np.zeros(0, np.int64)
             bit = [np.frombuffer(b.tobytes().ljust(24, b"\0"), np.int64) for b in bits]
             return [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                    ragged(band, filled * BANDS, pa.int64()),
+                    ragged(band, filled * n_bands, pa.int64()),
                     ragged(np.concatenate(bit) if bit else band, filled * 3, pa.int64())]
         return compute
 
@@ -134,9 +149,9 @@ def possible(percent: int) -> F.Column:
     Sketch bits agree for half of the places where values differ. The bound lies
     six standard deviations below what linked sets are expected to show.
     """
-    share = (1 + percent / 100) / 2
-    least = PLACES * share - 6 * (PLACES * share * (1 - share)) ** 0.5
-    equal = PLACES - sum(F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(3))
+    places, share = math.prod(layout(percent)), (1 + percent / 100) / 2
+    least = places * share - 6 * (places * share * (1 - share)) ** 0.5
+    equal = places - sum(F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(3))
     return ((100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size"))
             & (equal >= int(least)))
 
@@ -201,7 +216,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
     """
     spark = df.sparkSession
     df = df.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.xxhash64(text).alias("_hash"))
-    rows = stage(spark, add_sketches(df, "_text", ["_key", "_hash"]), "sketches")
+    rows = stage(spark, add_sketches(df, "_text", ["_key", "_hash"], percent), "sketches")
     # equal sets are one node, however many documents have them
     nodes = stage(spark, rows.where("node is not null").groupBy("node").agg(
         F.min("_key").alias("first"), F.min(F.struct("_hash", "_key")).alias("source"),

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventide.llm import near_dup, outliers, packing, page_text, pieces, surrogates, token_counts, vector_search
 
 ODD_TEXTS = ["", " ", "a", "  two  spaces ", "\n\n a\n b\t", "aaaaaaaa aaaa", "x <|endoftext|>  y", "　全角 空白 𒀀",
@@ -128,13 +129,29 @@ def test_near_duplicates_equal_brute_force(spark, turns):
     assert sorted(left) == [i for i in range(len(texts)) if first[i] == i]
 
 
+def test_corpus_keeps_one_of_documents_that_share_four_fifths(spark):
+    texts = []
+    for group in range(20):
+        base = words(1000 + group, 104, 10**9)
+        texts += [" ".join(base), " ".join([*base[:-10], *words(2000 + group, 10, 10**9)])]  # 90 of 110 shingles
+    assert near_dup.near_duplicates(documents(spark, texts)).where("kept").count() == 40
+    left = corpus_pipeline.keep_distinct(spark, documents(spark, texts), "").collect()
+    assert sorted(r.doc_id for r in left) == list(range(0, 40, 2))
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 95, 100])
+def test_bands_show_nearly_all_pairs_at_the_limit(percent):
+    bands, places = near_dup.layout(percent)
+    assert (1 - (percent / 100) ** places) ** bands < 2e-5
+
+
 def test_sketch_estimates_similarity():
     rng = np.random.default_rng(1)
     both = rng.integers(0, 2**63, 700, dtype=np.uint64)
     a, b = (near_dup.sketch(np.concatenate([both, rng.integers(0, 2**63, 150, dtype=np.uint64)]), 1024)
             for _ in range(2))
     assert abs((a == b).mean() - 0.7) < 0.05
-    assert (near_dup.sketch(both[:1]) < np.iinfo(np.uint64).max).all()
+    assert (near_dup.sketch(both[:1], 144) < np.iinfo(np.uint64).max).all()
 
 
 def test_page_text_without_what_a_site_repeats(spark):
