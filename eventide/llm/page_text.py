@@ -2,8 +2,9 @@
 
 Every page is read into blocks of text, each with the elements around it. The
 subtrees of those elements are hashed and counted over all pages of a host. A
-subtree that many pages of a host share belongs to the site's template and is
-deleted, with its text.
+subtree that several different pages of a host share belongs to the site's
+template and is deleted, with its text. Menus, advertisements and the like often
+differ from page to page; those are known by the names of their elements.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ NEVER = frozenset("head nav footer aside form button dialog menu".split())
 #: Elements of running text: they may recur in copies of an article.
 TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre table tr td th tbody thead dl dd dt figure "
                  "figcaption article main body html".split())
+#: Elements that may recur in different articles, unless all their text is in links.
+LISTS = frozenset("ul ol li".split())
 #: Words in a class, id or role that name something beside the article.
 BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|"
                     r"subscri\w+|popup|modal|menu|nav\w*|breadcrumbs?|sidebar|side|footer|masthead|header|comments?|"
@@ -44,22 +47,23 @@ BLOCKS = "array<struct<text: string, marks: array<bigint>>>"
 
 
 class _Element:
-    __slots__ = ("tag", "out", "texts", "mark", "article")
+    __slots__ = ("tag", "out", "texts", "mark", "article", "plain")
 
     def __init__(self, tag: str, out: bool, article: bool):
         self.tag, self.out, self.article = tag, out, article
         self.texts: list[str] = []
+        self.plain = False  # whether it holds text outside links
         self.mark = None if tag in TEXT or tag in INLINE else [0]
 
 
 def read_page(source: str | None) -> list[tuple[str, list[int]]]:
     """Blocks of text that may belong to the article, in page order, each with
-    the hashes of the subtrees around it. Where the page marks its article, text
-    elsewhere is left out. Unclosed elements end with the one around them."""
+    the hashes of the subtrees around it. Lists and their items have one only if
+    all their text is in links. Unclosed elements end with the one around them."""
     source = source or ""
     top = _Element("html", False, False)
     stack, blocks, line = [top], [], []
-    marked = False
+    link = False
 
     def end_block() -> None:
         text = SPACES.sub(" ", html.unescape("".join(line))).strip()
@@ -69,20 +73,26 @@ def read_page(source: str | None) -> list[tuple[str, list[int]]]:
                 if element.mark is not None:
                     element.texts.append(text)
             if not stack[-1].out:
-                blocks.append((text, [e.mark for e in stack if e.mark is not None], stack[-1].article))
+                blocks.append((text, [e.mark for e in stack if e.mark is not None]))
 
     def close() -> None:
         element = stack.pop()
-        if element.mark is not None:
+        stack[-1].plain |= element.plain
+        if element.mark is not None and not (element.tag in LISTS and element.plain):
             content = "\n".join([element.tag, *element.texts]).encode()
             element.mark[0] = int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "little", signed=True)
 
+    def add_text(text: str) -> None:
+        line.append(text)
+        stack[-1].plain |= not link and not text.isspace() and text != ""
+
     at = 0
     for match in TOKEN.finditer(source):
-        line.append(source[at:match.start()])
+        add_text(source[at:match.start()])
         at = match.end()
         tag = (match["tag"] or "").lower()
         if not tag or tag in INLINE:
+            link = not match["end"] if tag == "a" else link
             continue
         if tag in VOID:
             if tag == "br":
@@ -101,16 +111,15 @@ def read_page(source: str | None) -> list[tuple[str, list[int]]]:
             close()
         names = " ".join(filter(None, (x for m in NAMED.finditer(match["attributes"]) for x in m.groups())))
         around = stack[-1]
-        article = around.article or tag in ("article", "main")
-        marked |= article
+        article = around.article or tag in ("article", "main") and not around.out
         out = (around.out or tag in NEVER or tag == "header" and not around.article
                or tag not in ("html", "body", "article", "main") and bool(BESIDE.search(names)))
         stack.append(_Element(tag, out, article))
-    line.append(source[at:])
+    add_text(source[at:])
     end_block()
     while len(stack) > 1:
         close()
-    return [(text, [m[0] for m in marks if m[0]]) for text, marks, article in blocks if article or not marked]
+    return [(text, [m[0] for m in marks if m[0]]) for text, marks in blocks]
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:

@@ -167,7 +167,13 @@ def test_page_text_without_what_a_site_repeats(spark):
     texts = {r.page_id: r.text for r in got}
     assert len(got) == len(rows)
     assert texts == {**{i: f"Head {i} Text & more {i} end Last" for i in range(8)},
-                     8: "Own words Head 8 Text & more 8 end Last", 9: "", 10: "", 11: "open text", 12: "in"}
+                     8: "Own words Head 8 Text & more 8 end Last", 9: "", 10: "", 11: "open text", 12: "out in"}
+
+
+def test_page_text_outside_the_article_element_is_kept():
+    pages = ["<div>Story</div><div class='comments'><article>Nice</article></div>",
+             "<div>Story</div><aside><main><header>Teaser</header></main></aside>", "Story<article><footer>f</article>"]
+    assert [[text for text, _ in page_text.read_page(p)] for p in pages] == [["Story"]] * 3
 
 
 def test_surrogates_keep_kind_and_identity(spark):
