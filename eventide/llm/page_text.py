@@ -139,12 +139,13 @@ def page_blocks(pages: DataFrame) -> DataFrame:
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", source: str = "html",
-              least_pages: int = 5, least_share: float = 0.1) -> DataFrame:
+              least_pages: int = 5) -> DataFrame:
     """``key``, ``url`` and ``text``, the main text of each page.
 
-    A subtree is part of the template if at least ``least_pages`` pages and
-    ``least_share`` of all pages of its host have it. Paragraphs, headings and
-    whole articles are never taken for one, as copies of an article would be.
+    A subtree is part of the template if at least ``least_pages`` different pages
+    of its host have it; pages with the same text count as one, so that copies of
+    a page keep their text. Paragraphs, headings and whole articles are never
+    taken for a template, as different pages may quote them.
     White space within a block becomes one space, blocks are joined by one. A
     null or empty page has an empty text. Pages without a url count as one host.
     Repeated rows each come back.
@@ -154,11 +155,11 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", source:
                          host.alias("_host"), F.col(source).alias("_html"))
     blocks = page_blocks(named)
     marks = page_blocks(named.select("_page", "_host", "_html")).select(
-        "_page", "_host", F.explode(F.array_distinct(F.flatten("blocks.marks"))).alias("mark"))
-    totals = named.groupBy("_host").agg(F.count("*").alias("pages"))
-    template = (marks.groupBy("_host", "mark").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-                .join(totals, "_host").where(F.col("n") >= least_share * F.col("pages")).select("_host", "mark"))
-    cut = marks.distinct().join(template, ["_host", "mark"]).groupBy("_page").agg(F.collect_set("mark").alias("cut"))
+        "_page", "_host", F.xxhash64("blocks.text").alias("content"),
+        F.explode(F.array_distinct(F.flatten("blocks.marks"))).alias("mark"))
+    template = (marks.select("_host", "mark", "content").distinct().groupBy("_host", "mark")
+                .agg(F.count("*").alias("n")).where(F.col("n") >= least_pages).select("_host", "mark"))
+    cut = marks.drop("content").distinct().join(template, ["_host", "mark"]).groupBy("_page").agg(F.collect_set("mark").alias("cut"))
     kept = F.filter("blocks", lambda b: F.col("cut").isNull() | ~F.arrays_overlap(b["marks"], F.col("cut")))
     return blocks.join(cut, "_page", "left").select(
         F.col("_key").alias(key), F.col("_url").alias(url),

@@ -176,6 +176,19 @@ def test_page_text_outside_the_article_element_is_kept():
     assert [[text for text, _ in page_text.read_page(p)] for p in pages] == [["Story"]] * 3
 
 
+def test_page_text_loses_only_what_different_pages_share(spark):
+    notice = "<div>We <b>moved</b></div>"
+    post = "<div class='post'>Long story<div>in parts</div></div>"
+    rows = [(i, "http://a.example/", post) for i in range(6)]  # copies of one page
+    rows += [(i, "http://b.example/", f"<main><p>Text {i}</p></main>{notice if i < 16 else ''}") for i in range(10, 110)]
+    rows += [(i, "http://c.example/", f"<ul><li><a href='/'>Home</a><li>{i}</ul><div>Cake {i}<ul><li>1 egg</ul></div>")
+             for i in range(200, 206)]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {
+        **{i: "Long story in parts" for i in range(6)}, **{i: f"Text {i}" for i in range(10, 110)},
+        **{i: f"{i} Cake {i} 1 egg" for i in range(200, 206)}}
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     texts = ["Mail ann.71@mail.example.com or +1 (578) 555-6437 4111111111111111.", "ann.71@mail.example.com, 10.2.3.4!",
              "Anna Müller met Frau Müller", "Иван Петров", 'token = "40ba077d62935af6fd43"', "Clean text 12345, 3.14.15.",
