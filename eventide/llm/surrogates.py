@@ -13,14 +13,46 @@ from pyspark.sql import functions as F
 
 #: Given names by script and gender; a name is replaced by another of its list.
 GIVEN_NAMES = {
-    "latin women": "Alice Amelia Anna Barbara Carmen Charlotte Clara Elena Elizabeth Emily Emma Hannah Isabel Jane "
-                   "Julia Laura Linda Lucia Maria Marie Mary Olivia Patricia Sarah Sofia Sophie Susan",
-    "latin men": "Alexander Andrew Antonio Carlos Charles Daniel David Felix Hans James Jean John José Juan Karl Louis "
-                 "Luis Michael Miguel Paul Peter Pierre Richard Robert Thomas William",
-    "cyrillic women": "Александра Анастасия Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    "cyrillic men": "Александр Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Павел Сергей Юрий",
+    "latin women":
+        "Abigail Adriana Agnes Alexandra Alice Alicia Amanda Amelia Amy Ana Angela Anita Anja Anna Anne "
+        "Antonia Aisha Barbara Beatriz Birgit Brigitte Camille Carla Carmen Carol Caroline Catherine "
+        "Cecilia Charlotte Chiara Christina Christine Clara Claire Claudia Cristina Deborah Diana Dorothy "
+        "Elena Eleanor Elisabeth Elizabeth Ella Emily Emma Erika Esther Eva Fatima Fiona Francesca "
+        "Gabriela Giulia Gloria Hannah Heather Heidi Helen Helena Ines Ingrid Irene Isabel Isabella Jane "
+        "Janet Jennifer Jessica Joan Johanna Judith Julia Julie Karen Karin Katharina Katherine Kathleen "
+        "Kelly Laura Lauren Lea Lena Linda Lisa Louise Lucia Lucy Magdalena Margaret Maria María Marie "
+        "Marta Martha Mary Megan Melissa Mia Michelle Monica Monika Nancy Natalie Nicole Nina Nora Olivia "
+        "Pamela Patricia Paula Petra Pilar Priya Rachel Rebecca Renate Rita Rosa Ruth Sabine Sandra Sara "
+        "Sarah Sharon Silvia Simone Sofia Sophia Sophie Stephanie Susan Susanne Sylvie Teresa Ursula "
+        "Valentina Valeria Vanessa Veronica Victoria Virginia Yasmin Yvonne Zoe",
+    "latin men":
+        "Aaron Adam Adrian Ahmed Alan Albert Alberto Alejandro Alexander Ali Andreas Andrew Anthony "
+        "Antoine Antonio Arthur Benjamin Bernard Brian Bruno Carl Carlos Charles Christian Christopher "
+        "Daniel David Dennis Diego Dieter Dominik Donald Douglas Edward Eduardo Emil Enrique Eric Erik "
+        "Fabian Felix Fernando Florian Francisco Frank François Frederick Friedrich Gary George Georg "
+        "Giovanni Giuseppe Gregory Günter Hans Harold Harry Hassan Heinrich Henri Henry Hugo Ian Ibrahim "
+        "Isaac Ivan Jack Jacob Jacques Jakob James Jan Jason Javier Jean Jeffrey Jens Jeremy Joachim "
+        "Johann Johannes John Jonas Jonathan Jorge Jose José Joseph Joshua Juan Jürgen Karl Keith Kenneth "
+        "Kevin Klaus Lars Laurent Lawrence Leon Leonardo Louis Luca Lucas Ludwig Luis Lukas Manuel Marc "
+        "Marco Marcus Mario Mark Markus Martin Matthew Matthias Max Michael Michel Miguel Mohamed "
+        "Mohammed Muhammad Nathan Nicholas Nicolas Noah Oliver Olivier Omar Oscar Otto Pablo Patrick Paul "
+        "Pedro Peter Philip Philippe Pierre Rafael Ralph Raymond Ricardo Richard Robert Roberto Roger "
+        "Ronald Rudolf Ryan Samuel Scott Sebastian Sergio Simon Stefan Stephen Steven Thomas Timothy "
+        "Tobias Tom Uwe Victor Vincent Walter Werner William Wolfgang Yusuf",
+    "cyrillic women":
+        "Александра Алина Алла Анастасия Ангелина Анна Валентина Валерия Варвара Вера Вероника Виктория "
+        "Галина Дарья Евгения Екатерина Елена Елизавета Жанна Зинаида Инна Ирина Кристина Ксения Лариса "
+        "Лидия Любовь Людмила Маргарита Марина Мария Надежда Наталья Наталия Нина Оксана Ольга Полина "
+        "Раиса Светлана София Тамара Татьяна Ульяна Юлия Яна",
+    "cyrillic men":
+        "Александр Алексей Анатолий Андрей Антон Аркадий Артём Борис Вадим Валентин Валерий Василий "
+        "Виктор Виталий Владимир Владислав Вячеслав Геннадий Георгий Григорий Даниил Денис Дмитрий "
+        "Евгений Егор Иван Игорь Илья Кирилл Константин Леонид Максим Михаил Никита Николай Олег Павел "
+        "Пётр Роман Семён Сергей Станислав Степан Тимур Фёдор Юрий Ярослав",
 }
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Señor Señora Sr Sra"
+#: Words within a surname that don't tell a person.
+PARTICLES = "van von der den de la del della di da dos du le ten ter zu al el bin ibn"
 #: Syllables of surrogate surnames, by script.
 SYLLABLES = {"latin": "ba be bo da de do fa fi ga go ka ke ki la le li lo lu ma me mi mo na ne ni no pa po ra re "
                       "ri ro sa se si so ta te ti to va vi",
@@ -28,21 +60,36 @@ SYLLABLES = {"latin": "ba be bo da de do fa fi ga go ka ke ki la le li lo lu ma
                          "ри ро са се си со та те ти то ха"}
 SECRET_NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth"
 
-_surname = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
-_given = "|".join(n for names in GIVEN_NAMES.values() for n in names.split())
+def _any_of(names: str) -> str:
+    """A pattern for any of ``names``, which tries only those with the right first letter."""
+    by: dict[str, list[str]] = {}
+    for name in names.split():
+        by.setdefault(name[0], []).append(name[1:])
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in by.items()) + r")(?!\p{L})"
+
+
+_part = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)*"
+_name = rf"{_part}(?:-{_part})*(?!\p{{L}})"
+_given = _any_of(" ".join(GIVEN_NAMES.values()))
+_title = _any_of(TITLES) + r"\.?"
+#: Initials, particles and up to three names: second given names and surnames.
+_rest = rf"(?: \p{{Lu}}\.| (?:{'|'.join(PARTICLES.split())})(?= )){{0,4}} {_name}"
 _octet = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_gap = r"[ ./()\u00a0-]{0,2}"
+_trunk = r"(?: ?\(0\))?"
 #: Patterns by kind, in the order in which they are tried. Each may only begin
 #: where its first character can, which keeps the search fast.
 PATTERNS = {
     "secret": rf"(?<![A-Za-z])(?i:{SECRET_NAMES})[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?[\w+/.~-]{{6,}}",
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
-             r"|(?<![\w+])\+\d{1,3}(?:[ .-]\d{2,4}){2,4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
+    # international numbers have 8 to 15 digits; where a country has one length, digits after it are not taken
+    "phone": rf"(?<![\w+])\+(?:[17](?:{_gap}\d){{10}}|3[34]{_trunk}(?:{_gap}\d){{9}}|44{_trunk}(?:{_gap}\d){{10}}|\d(?:{_gap}\d){{7,14}})(?!\d)"
+             r"|(?<![\w+])\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
     "address": rf"(?<![\w.])(?:{_octet}\.){{3}}{_octet}(?!\w|\.\d)",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "number": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?!\w)",
     "hex": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|AKIA[0-9A-Z]{16})(?![A-Za-z0-9])",
-    "person": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:(?:{_given})|(?:{'|'.join(TITLES.split())})\.?) {_surname}(?!\p{{L}})",
+    "person": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_title}(?: {_title})*|{_given}(?:-{_given})?)(?:{_rest}){{1,3}}",
 }
 #: Nothing starts inside a word, and most texts hold neither a digit, an @ nor a name.
 ANY = r"(?<![A-Za-z0-9])(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
@@ -154,18 +201,25 @@ def _account(key: str, value: Column) -> Column:
 
 
 def _person(key: str, value: Column) -> Column:
-    """A given name of the same script and gender, and a made-up surname in the
-    same script. Titles stay."""
-    first, surname = F.substring_index(value, " ", 1), F.substring_index(value, " ", -1)
+    """Given names of the same script and gender, and made-up surnames in the same
+    script. Titles and particles stay; initials become other letters."""
     others = {}
     for kind, names in GIVEN_NAMES.items():
         names = names.split()
         shift = 1 + sum(map(ord, key + kind)) % (len(names) - 1)
         others |= {n: names[(i + shift) % len(names)] for i, n in enumerate(names)}
-    other = F.element_at(F.create_map(*(F.lit(x) for pair in others.items() for x in pair)), first)
-    made = F.when(surname.rlike(r"\p{IsCyrillic}"), _syllables(key, "surname", surname, "cyrillic", 6)
-                  ).otherwise(_syllables(key, "surname", surname, "latin", 6))
-    return F.concat(F.coalesce(other, first), F.lit(" "), F.initcap(made))
+    others = F.create_map(*(F.lit(x) for pair in others.items() for x in pair))
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    turn = 1 + sum(map(ord, key)) % 25
+    words = F.split(value, " ")
+
+    def other(word: Column, i: Column) -> Column:
+        made = F.when(word.rlike(r"\p{IsCyrillic}"), _syllables(key, "surname", word, "cyrillic", 6)
+                      ).otherwise(_syllables(key, "surname", word, "latin", 6))
+        return (F.when(word.rlike(r"^\p{Lu}\.$"), F.translate(word, letters, letters[turn:] + letters[:turn]))
+                .when((i < F.size(words) - 1) & word.rlike(rf"^(?:{_title}|{'|'.join(PARTICLES.split())})$"), word)
+                .otherwise(F.coalesce(F.when(i < F.size(words) - 1, F.element_at(others, word)), F.initcap(made))))
+    return F.array_join(F.transform(words, other), " ")
 
 
 def surrogate(key: str, value: Column) -> Column:
