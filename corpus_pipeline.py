@@ -35,8 +35,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def hide_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with surrogates for personal data."""
-    key = surrogates.distinct_key(docs, queries.private_key())
-    return surrogates.replace_private_data(docs, key).select(*docs.columns)
+    return surrogates.replace_private_data(docs, queries.private_key()).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates for personal data."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return surrogates.replace_private_data(docs, surrogates.distinct_key(docs, private_key()))
+    return surrogates.replace_private_data(docs, private_key())
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,8 @@ SYLLABLES = {"latin": "ba be bo da de do fa fi ga go ka ke ki la le li lo lu ma
                       "ri ro sa se si so ta te ti to va vi",
              "cyrillic": "ба бе во га да де ди жа за зи ка ки ко ла ле ли ло лу ма ме ми мо на не ни но па по ра ре "
                          "ри ро са се си со та те ти то ха"}
+#: Syllables of a surname and of a mailbox.
+SYLLABLE_COUNT = 10
 SECRET_NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth"
 
 def _any_of(names: str) -> str:
@@ -175,22 +177,36 @@ def _address(key: str, value: Column) -> Column:
 def _syllables(key: str, kind: str, value: Column, script: str, count: int) -> Column:
     parts = F.array(*map(F.lit, SYLLABLES[script].split()))
     number, size = _hash(key, kind, value), len(SYLLABLES[script].split())
-    return F.concat(*(F.element_at(parts, (F.floor(number / size**i) % size + 1).cast("int")) for i in range(count)))
+    digit = lambda i: F.call_function("div", number, F.lit(size**i)) % size  # plain division would round
+    return F.concat(*(F.element_at(parts, (digit(i) + 1).cast("int")) for i in range(count)))
 
 
-def _email(key: str, value: Column) -> Column:
+def _further(further: dict[str, int], part: Column, digits: list[str]) -> Column:
+    """The number that ``further`` has for a part, written in ``digits``; mostly nothing."""
+    if not further:
+        return F.lit("")
+
+    def write(number: int) -> str:
+        return (write(number // len(digits)) if number >= len(digits) else "") + digits[number % len(digits)]
+    known = F.create_map(*(F.lit(x) for name, number in further.items() for x in (name, write(number))))
+    return F.coalesce(F.element_at(known, part), F.lit(""))
+
+
+def _email(key: str, value: Column, further: dict[str, int]) -> Column:
     """A speakable mailbox at a reserved domain; mailboxes of one domain stay together."""
     value = F.lower(value)
     domain = _syllables(key, "domain", F.substring_index(value, "@", -1), "latin", 6)
-    return F.concat(_syllables(key, "mailbox", value, "latin", 8), F.lit("@"), domain, F.lit(".example"))
+    return F.concat(_syllables(key, "mailbox", value, "latin", SYLLABLE_COUNT),
+                    _further(further, value, SYLLABLES["latin"].split()), F.lit("@"), domain, F.lit(".example"))
 
 
-def _secret(key: str, value: Column) -> Column:
+def _secret(key: str, value: Column, further: dict[str, int]) -> Column:
     """A hash as long as the secret, at least 16 characters, behind its name."""
     name = F.regexp_extract(value, rf"^(?i:{SECRET_NAMES})[\"']?\s*[:=]\s*[\"']?", 0)
     own = F.substring(value, F.length(name) + 1, F.length(value))
     made = F.sha2(F.concat_ws("\0", F.lit(key), F.lit("secret"), own), 256)
-    return F.concat(name, F.substring(made, F.lit(1), F.greatest(F.length(own), F.lit(16))))
+    return F.concat(name, F.substring(made, F.lit(1), F.greatest(F.length(own), F.lit(16))),
+                    _further(further, value, [f"-{i}" for i in range(10)]))
 
 
 def _account(key: str, value: Column) -> Column:
@@ -200,7 +216,13 @@ def _account(key: str, value: Column) -> Column:
                         key, "account", _only_digits(value)), F.lit(1), F.length(_only_digits(value)))))
 
 
-def _person(key: str, value: Column) -> Column:
+def _surname(key: str, word: Column, further: dict[str, int]) -> Column:
+    made = {script: F.concat(_syllables(key, "surname", word, script, SYLLABLE_COUNT),
+                             _further(further, word, SYLLABLES[script].split())) for script in SYLLABLES}
+    return F.initcap(F.when(word.rlike(r"\p{IsCyrillic}"), made["cyrillic"]).otherwise(made["latin"]))
+
+
+def _person(key: str, value: Column, further: dict[str, int]) -> Column:
     """Given names of the same script and gender, and made-up surnames in the same
     script. Titles and particles stay; initials become other letters."""
     others = {}
@@ -214,22 +236,25 @@ def _person(key: str, value: Column) -> Column:
     words = F.split(value, " ")
 
     def other(word: Column, i: Column) -> Column:
-        made = F.when(word.rlike(r"\p{IsCyrillic}"), _syllables(key, "surname", word, "cyrillic", 6)
-                      ).otherwise(_syllables(key, "surname", word, "latin", 6))
         return (F.when(word.rlike(r"^\p{Lu}\.$"), F.translate(word, letters, letters[turn:] + letters[:turn]))
                 .when((i < F.size(words) - 1) & word.rlike(rf"^(?:{_title}|{'|'.join(PARTICLES.split())})$"), word)
-                .otherwise(F.coalesce(F.when(i < F.size(words) - 1, F.element_at(others, word)), F.initcap(made))))
+                .otherwise(F.coalesce(F.when(i < F.size(words) - 1, F.element_at(others, word)),
+                                       _surname(key, word, further))))
     return F.array_join(F.transform(words, other), " ")
 
 
-def surrogate(key: str, value: Column) -> Column:
-    """What replaces one value that ``ANY`` has found."""
-    makers = {"secret": _secret, "email": _email, "phone": _phone, "address": _address, "account": _account,
-              "number": _number, "hex": _secret, "person": _person}
-    out = None
-    for kind, make in makers.items():
-        test = value.rlike(f"^(?:{PATTERNS[kind]})$")
-        out = F.when(test, make(key, value)) if out is None else out.when(test, make(key, value))
+def _is(kind: str, value: Column) -> Column:
+    return value.rlike(f"^(?:{PATTERNS[kind]})$")
+
+
+def surrogate(key: str, value: Column, further: dict[str, int] | None = None) -> Column:
+    """What replaces one value that ``ANY`` has found. ``further``: see ``tell_apart``."""
+    hashed = {"secret": _secret, "email": _email, "hex": _secret, "person": _person}
+    others = {"phone": _phone, "address": _address, "account": _account, "number": _number}
+    out = F.when(F.lit(False), F.lit(None))
+    for kind in PATTERNS:
+        out = out.when(_is(kind, value), hashed[kind](key, value, further or {}) if kind in hashed
+                       else others[kind](key, value))
     return F.coalesce(out, F.lit("***"))
 
 
@@ -242,33 +267,45 @@ def _found(text: str) -> Column:
         F.array().cast("array<string>"))
 
 
-def shared_surrogates(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+def shared_surrogates(docs: DataFrame, key: str, text: str = "text",
+                      further: dict[str, int] | None = None) -> DataFrame:
     """Surrogates that more than one value would get, which should be none. A
     mail address counts as one value in upper and lower case."""
     values = docs.select(F.explode(_found(text)).alias("value")).distinct()
     plain = F.when(F.col("value").contains("@"), F.lower("value")).otherwise(F.col("value"))
-    return (values.select(plain.alias("value"), surrogate(key, F.col("value")).alias("surrogate")).distinct()
+    return (values.select(plain.alias("value"), surrogate(key, F.col("value"), further).alias("surrogate")).distinct()
             .groupBy("surrogate").agg(F.count("*").alias("n")).where("n > 1"))
 
 
-def distinct_key(docs: DataFrame, key: str, text: str = "text", tries: int = 5) -> str:
-    """``key``, or the first variant of it under which no two values in ``docs``
-    get the same surrogate."""
-    for turn in range(tries):
-        variant = key if not turn else f"{key}#{turn}"
-        if shared_surrogates(docs, variant, text).isEmpty():
-            return variant
-    raise ValueError("values keep sharing surrogates; choose another key")
+def tell_apart(docs: DataFrame, key: str, text: str = "text") -> dict[str, int]:
+    """Numbers from 1 for surnames, mail addresses and secrets in ``docs`` whose
+    hash another one has too. Written behind the hash, which has a fixed length,
+    they make every surrogate the only one. Other kinds can't collide.
+
+    Hashes have over 50 bits: a few values among a billion are expected here.
+    """
+    value, word = F.col("value"), F.col("part")
+    values = docs.select(F.explode(_found(text)).alias("value")).distinct()
+    names = (values.where(_is("person", value)).select(F.explode(F.split("value", " ")).alias("part")).distinct()
+             .select("part", _surname(key, word, {}).alias("made")))
+    others = values.where(_is("email", value) | _is("secret", value) | _is("hex", value)).select(
+        F.when(_is("email", value), F.lower("value")).otherwise(value).alias("part")).distinct().select(
+        "part", F.when(_is("email", word), _email(key, word, {})).otherwise(_secret(key, word, {})).alias("made"))
+    same = names.union(others).groupBy("made").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    rows = same.where(F.size("parts") > 1).select(F.posexplode("parts").alias("number", "part")).where("number > 0")
+    return {r.part: r.number for r in rows.collect()}
 
 
 def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with surrogates in ``text`` and ``n_replaced``, their number.
+    """``docs`` with surrogates in ``text`` and ``n_replaced``, their number. No two
+    values in ``docs`` share one.
 
     A null text stays null; text around the values and texts without any stay as
     they are. ``n_chars``, if there, follows the new text.
     """
+    further = tell_apart(docs, key, text)
     out = docs.withColumn("_values", _found(text))
-    made = F.concat(F.transform("_values", lambda v: surrogate(key, v)), F.array(F.lit("")))
+    made = F.concat(F.transform("_values", lambda v: surrogate(key, v, further)), F.array(F.lit("")))
     new = F.array_join(F.zip_with(F.split(text, ANY, -1), made, lambda t, v: F.concat(t, v)), "")
     out = (out.withColumn(text, F.when(F.size("_values") > 0, new).otherwise(F.col(text)))
            .withColumn("n_replaced", F.size("_values")).drop("_values"))

@@ -22,3 +22,10 @@ def test_whole_names_and_international_numbers_are_replaced(spark):
         for word in value.replace("-", " ").split():
             if len(word) > 3 and word not in ("Prof.", "(578)", "(030)", "(0)20"):
                 assert word not in got[i].text, got[i]
+
+
+def test_values_with_equal_hashes_get_different_surrogates(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "SYLLABLE_COUNT", 1)  # 42 hashes for 60 surnames
+    names = ["Anna B" + a + b for a in "aeiouy" for b in "bcdfghklmn"]
+    rows = spark.createDataFrame([(n,) for n in names], "text string")
+    assert len({r.text for r in surrogates.replace_private_data(rows, "key").collect()}) == 60
