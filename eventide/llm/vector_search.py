@@ -138,7 +138,8 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5, key: str = "vec_
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the cosine in
     double precision; equal scores go by the smaller id, and a query doesn't find
-    rows of its own id. The router is fitted on at most ``sample_rows`` vectors;
+    rows of its own id. An id is found once, however many rows have it, with the
+    best score among them. The router is fitted on at most ``sample_rows`` vectors;
     every vector is filed. Vectors must have one length; unusable ones take no
     part (see ``usable``). No vectors: an empty result.
     """
@@ -174,16 +175,23 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5, key: str = "vec_
         out = []
         if len(stored) and len(asked):
             ids, have = stored["id"].to_numpy(), np.stack(stored["vector"])
+            order = np.argsort(ids, kind="stable")
+            ids, have = ids[order], have[order]
+            first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))  # where each id begins
             norms = np.sqrt((have * have).sum(axis=1))
             scaled = have / norms[:, None]
             for query, vector in zip(asked["query_id"], asked["query"]):
                 rough = scaled @ (vector / np.sqrt((vector * vector).sum()))
                 rough[ids == query] = -np.inf
-                edge = np.partition(rough, -k)[-k] if len(rough) > k else -2.0
+                tops = rough if len(first) == len(ids) else np.maximum.reduceat(rough, first)
+                edge = np.partition(tops, -k)[-k] if len(tops) > k else -2.0
                 # near ties are scored again, in a way that equal vectors get equal scores
                 near = np.flatnonzero(rough >= max(edge - 1e-9, -2.0))
                 score = (have[near] * vector).sum(axis=1) / (norms[near] * np.sqrt((vector * vector).sum()))
-                best = np.lexsort((ids[near], -score))[:k]
+                best = np.lexsort((ids[near], -score))
+                if len(first) < len(ids):
+                    best = best[np.sort(np.unique(ids[near][best], return_index=True)[1])]
+                best = best[:k]
                 out += [(query, ids[near[i]], float(score[i])) for i in best]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
@@ -192,5 +200,6 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 5, key: str = "vec_
              .cogroup(asked.select("query_id", "query", *(F.col(c).alias(c) for c in cells)).groupBy(*cells))
              .applyInPandas(compare, f"query_id {kind}, vec_id {kind}, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
