@@ -150,7 +150,8 @@ def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int,
     the number of pieces.
 
     The linear program sees lengths rounded up to one of ``classes`` sizes; its
-    patterns are then filled with exact lengths.
+    patterns are then filled with exact lengths, and the room that rounding left
+    in them with whatever still fits.
     """
     left = {int(n): int(c) for n, c in zip(lengths, counts)}
     rank = dict.fromkeys(left, 0)
@@ -166,6 +167,16 @@ def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int,
             offset += n
         sequence += times
 
+    def top_up(pieces: list[int]) -> list[int]:
+        """``pieces`` and the longest others that fit beside them."""
+        room, pieces = capacity - sum(pieces), list(pieces)
+        for n in range(min(room, capacity), 0, -1):
+            if n <= room and left.get(n):
+                take = min(left[n] - pieces.count(n), room // n)
+                pieces += [n] * take
+                room -= take * n
+        return pieces
+
     if left.get(capacity):
         place([capacity], left[capacity])
     unit = -(-capacity // classes)
@@ -188,18 +199,15 @@ def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int,
                     if wanted:
                         break
                 else:
+                    pieces = top_up(pieces)
                     part = min(times, *(left[n] // pieces.count(n) for n in set(pieces)))
                     place(pieces, part)
                     times -= part
                     continue
                 break
     # what rounding left over: the longest piece first, then whatever still fits
-    while rest := sorted((n for n, c in left.items() if c), reverse=True):
-        pieces, room = [], capacity
-        for n in rest:
-            take = min(left[n], room // n)
-            pieces += [n] * take
-            room -= take * n
+    while any(left.values()):
+        pieces = top_up([])
         place(pieces, min(left[n] // pieces.count(n) for n in set(pieces)))
     return np.array(rows, np.int64).reshape(-1, 5)
 
