@@ -53,7 +53,11 @@ JOBS = {
     "context_assemble": retrieval.context_assemble,
     "question_intake": answers.question_intake, "plan_route": answers.plan_route,
     "sql_screen": answers.sql_screen, "sql_request_audit": answers.sql_request_audit,
-    "guarded_query": answers.guarded_query,
+    "guarded_query": answers.guarded_query, "sql_table_access": answers.sql_table_access,
+    "customers_history": cdc.customers_history, "order_book_daily": cdc.order_book_daily,
+    "cdc_lost_changes": cdc.cdc_lost_changes, "checkout_enrichment": events.checkout_enrichment,
+    "event_flow_hourly": events.event_flow_hourly, "target_outages": metrics.target_outages,
+    "question_search": retrieval.question_search,
 }
 
 # Jobs that judge the data, and whether their result is a pass.

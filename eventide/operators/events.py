@@ -20,16 +20,18 @@ _INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def decode_events(records: DataFrame, pattern: str = EVENT_TOPICS,
-                  keep: list[str] = ()) -> DataFrame:
+                  keep: list[str] = (), readable: str | None = None) -> DataFrame:
     """Topic records -> typed events with their log position.
 
     Strings are kept exactly and a number in a string field keeps its JSON
     text. ``event_version`` is the integer, also when quoted. Times accept
     only ``YYYY-MM-DDTHH:MM:SS[.fraction]Z`` and are cut to milliseconds.
     Payload values are their string, the JSON text of another value, or null.
-    ``keep`` names record columns (such as ``record_ts``) to carry along.
+    ``keep`` names record columns (such as ``record_ts``) to carry along, and
+    ``readable`` a column to add that tells whether the value was an object.
     """
     raw = json_object_as(F.col("value"), RAW_EVENT)
+    extra = [F.col("e").isNotNull().alias(readable)] if readable else []
     return (select_topics(records, pattern)
             .select(parsed_once(raw, "topic", "partition", "offset", *keep))
             .select(
@@ -45,7 +47,7 @@ def decode_events(records: DataFrame, pattern: str = EVENT_TOPICS,
                 last_value_per_key(F.col("e.payload")).alias("payload"),
                 F.col("topic").alias("source_topic"),
                 F.col("partition").alias("kafka_partition"),
-                F.col("offset").alias("kafka_offset"), *keep))
+                F.col("offset").alias("kafka_offset"), *keep, *extra))
 
 
 def accepted_events(events: DataFrame) -> DataFrame:
@@ -80,11 +82,16 @@ def serving_from_history(history: DataFrame) -> DataFrame:
     return to_serving(latest_per_key(history, ["event_id"], EVENT_ORDER))
 
 
+def last_writes(records: DataFrame) -> DataFrame:
+    """The serving table's events with their payload still a map."""
+    return latest_per_key(accepted_events(decode_events(records)), ["event_id"], EVENT_ORDER)
+
+
 def events_realtime(records: DataFrame) -> DataFrame:
     """Topic records -> the serving table's rows (decode, accept, keep the
     last write per id, project). The winner is chosen before projecting, so
     payload JSON is rendered once per event id, not once per delivery."""
-    return serving_from_history(accepted_events(decode_events(records)))
+    return to_serving(last_writes(records))
 
 
 def history_rows(records: DataFrame) -> DataFrame:
@@ -114,4 +121,4 @@ def encode_events(serving: DataFrame) -> DataFrame:
 
 
 __all__ = ["decode_events", "accepted_events", "to_serving", "to_history", "upsert_events",
-           "serving_from_history", "events_realtime", "history_rows", "encode_events"]
+           "serving_from_history", "last_writes", "events_realtime", "history_rows", "encode_events"]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from eventide.functions import times
+from eventide.operators.sequences import carried, in_slices
 
 UP = "up"
 OFFSET_COUNTER = "kafka_topic_partition_current_offset"
@@ -99,3 +100,23 @@ def counter_rate(samples: DataFrame, metric: str = OFFSET_COUNTER, by: str = "to
     rates = grouped.select("by_value", "t", (increase / span).alias("rate"))
     return (rates.groupBy(F.col("by_value").alias(by), F.timestamp_micros("t").alias("ts"))
             .agg(F.sum("rate").alias("records_per_second")))
+
+
+def target_outages(samples: DataFrame) -> DataFrame:
+    """One row per outage of a scrape target (``job``, ``instance``): its first
+    failed scrape, the target's next good one (null if it is still down) and the
+    number of failed scrapes. Missed scrapes change nothing."""
+    target, label = ["job", "instance"], F.col("labels")
+    scrapes = (samples.where((F.col("metric") == UP) & ~F.isnan("value"))
+               .groupBy(label["job"].alias("job"), label["instance"].alias("instance"), "ts")
+               .agg((F.max("value") != 1).alias("down")))
+    rows = carried(in_slices(scrapes, target, ["ts"]), target, ["ts"], last={"was_down": F.col("down")})
+    was_down = F.coalesce("was_down", F.lit(False))
+    turns = rows.where(F.col("down") | was_down).select(
+        *target, "ts", "down", "_slice", (F.col("down") & ~was_down).cast("int").alias("begins"))
+    turns = carried(turns, target, ["ts"], total={"outages": F.col("begins")})
+    # the good scrape after an outage belongs to it as its end
+    return (turns.groupBy(*target, (F.col("outages") + F.col("begins")).alias("outage"))
+            .agg(F.min(F.when(F.col("down"), F.col("ts"))).alias("started_at"),
+                 F.min(F.when(~F.col("down"), F.col("ts"))).alias("ended_at"),
+                 F.count_if("down").alias("failed_scrapes")).drop("outage"))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from eventide.functions import times
-from eventide.operators import sqlguard
+from eventide.operators import events, sqlguard
+from eventide.operators.keyed import latest_per_key
+from eventide.schemas import EVENT_ORDER, EVENT_TOPIC_NAMES
+from eventide.session import stage
 
 
 def offset_progress(records: list[DataFrame]) -> DataFrame:
@@ -50,7 +53,6 @@ def stream_watermarks(rows: DataFrame, delay_seconds: int = 10, ranges: int | No
     once; each range computes a running maximum, and a tiny prefix over
     range maxima carries the maximum across ranges.
     """
-    from eventide.session import stage
     spark = rows.sparkSession
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     per_ts = rows.groupBy("record_ts").agg(F.max("occurred_at").alias("m"))
@@ -123,3 +125,27 @@ def payload_key_profile(history: DataFrame) -> DataFrame:
     return (keys.join(per_type, keys["event_type"].eqNullSafe(per_type["event_type"]))
             .select(keys["event_type"], "payload_key", "events",
                     (F.col("events") / F.col("type_events")).alias("share"), "null_values"))
+
+
+def event_flow(records: DataFrame, topics: list[str] = EVENT_TOPIC_NAMES) -> DataFrame:
+    """Per topic and hour of arrival, how many records there are, are objects, are
+    accepted, and stand in the serving table. Hours without records between the
+    first and the last of all ``topics`` count zero."""
+    read = events.decode_events(records.where(F.col("topic").isin(topics)), keep=["record_ts"], readable="decoded")
+    accepted = F.col("event_id").isNotNull() & F.col("occurred_at").isNotNull()
+    flow = stage(records.sparkSession, read.select(
+        *EVENT_ORDER, times.hour_of(F.col("record_ts")).alias("hour"), "decoded", accepted.alias("accepted"),
+        F.when(accepted, F.col("event_id")).alias("event_id")), "event-flow")
+    served = latest_per_key(flow.where("accepted"), ["event_id"], EVENT_ORDER)
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    counted = flow.select(F.col("source_topic").alias("topic"), "hour", one.alias("records"),
+                          F.col("decoded").cast("bigint").alias("decoded"),
+                          F.col("accepted").cast("bigint").alias("accepted"), none.alias("serving_rows"))
+    winners = served.select(F.col("source_topic").alias("topic"), "hour", *[none.alias(c) for c in (
+        "records", "decoded", "accepted")], one.alias("serving_rows"))
+    span = flow.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).where("first is not null")
+    silent = span.select(F.explode(F.array(*map(F.lit, topics))).alias("topic"),
+                         F.sequence("first", "last", F.expr("interval 1 hour")).alias("hours")).select(
+        "topic", F.explode("hours").alias("hour"), *[none.alias(c) for c in counted.columns[2:]])
+    return (counted.unionByName(winners).unionByName(silent).groupBy("topic", "hour")
+            .agg(*[F.sum(c).alias(c) for c in counted.columns[2:]]))

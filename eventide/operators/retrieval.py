@@ -10,6 +10,7 @@ local top-k, and a final ranking per question merges the blocks.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -204,7 +205,7 @@ def embed(df: DataFrame, col: str, model=None, dim: int = EMBED_DIM,
         return hashed_token_vector(df, col, out, dim)
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def _embed(batches):
+    def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([np.asarray(v, dtype=np.float32) for v in model(texts)])
 

@@ -19,10 +19,13 @@ that cannot read files by path and refuses calls into the JVM.
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from eventide.functions import text
+from eventide.operators.sqltables import tables_read
+from eventide.session import new_run_dir
 
 # Words that make a statement more than a read.
 FORBIDDEN_KEYWORDS = ["insert", "update", "delete", "drop", "alter", "create", "truncate",
@@ -37,7 +40,7 @@ _FORBIDDEN = text.whole_word(FORBIDDEN_KEYWORDS)
 
 
 
-def _strip_statement(sql: Column) -> Column:
+def strip_statement(sql: Column) -> Column:
     """Strip, drop one trailing ';', strip again."""
     once = text.strip(sql)
     return F.when(once.endswith(";"),
@@ -46,7 +49,7 @@ def _strip_statement(sql: Column) -> Column:
 
 def screen(sql: Column, check_length: bool = True):
     """(accepted, safe_sql, reason) columns for a column of SQL text."""
-    body = _strip_statement(sql)
+    body = strip_statement(sql)
     reason = F.when(F.lit(False), F.lit(None))
     if check_length:
         reason = reason.when(sql.isNull() | (F.length(sql) < MIN_LENGTH)
@@ -88,11 +91,8 @@ def guarded_session(spark: SparkSession, tables: dict[str, DataFrame]) -> SparkS
     return guarded
 
 
-#: Calls into Java, and scripts (``using`` before a quoted command).
-_UNSAFE = re.compile(r"(?i)(?<![\w])(reflect|try_reflect|java_method)\s*\(|(?<![\w])using\s*['\"]")
-#: A table name in the text of a parsed plan, and the names that ``with`` defines.
-_RELATION = re.compile(r"'UnresolvedRelation \[([^\]]*)\]")
-_DEFINED = re.compile(r"CTE \[([^\]]*)\]")
+#: Calls into Java, scripts (``using`` before a quoted command), and raw literals, which hide quotes.
+_UNSAFE = re.compile(r"(?i)(?<![\w])(reflect|try_reflect|java_method)\s*\(|(?<![\w])(using|r)\s*['\"]")
 _TABLES = "eventide.guarded.tables"
 
 
@@ -105,10 +105,10 @@ def run_sql(session: SparkSession, sql: str, limit: int = DEFAULT_LIMIT) -> Data
         raise ValueError(row.why)
     if _UNSAFE.search(sql):
         raise ValueError("unsafe_call")
-    plan = session._jsparkSession.sessionState().sqlParser().parsePlan(sql).toString()
-    allowed = set(session.conf.get(_TABLES, "").split(","))
-    allowed |= {name.strip().lower() for names in _DEFINED.findall(plan) for name in names.split(",")}
-    if unknown := {name.lower() for name in _RELATION.findall(plan)} - allowed:
+    tables = tables_read(session, sql)
+    if tables is None:
+        raise ValueError("invalid_query")
+    if unknown := set(tables) - set(session.conf.get(_TABLES, "").split(",")):
         raise ValueError(f"unknown_table: {', '.join(sorted(unknown))}")
     return session.sql(sql).limit(limit)
 
@@ -120,9 +120,8 @@ def run_statements(spark: SparkSession, session: SparkSession, requests: DataFra
     session: (statement, row_count, rows as JSON lines, error).
 
     Statements cannot run inside tasks, so each is its own Spark query; up to
-    ``workers`` run side by side, taken ``chunk`` at a time from the distinct
-    statements, so only statement texts and at most ``limit`` result rows per
-    statement reach the driver.
+    ``workers`` run side by side. Results are written after every ``chunk``
+    statements, so the driver holds at most ``limit`` rows of each of those.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -134,12 +133,11 @@ def run_statements(spark: SparkSession, session: SparkSession, requests: DataFra
         except Exception as exc:  # a failing statement is reported, not raised
             return (sql, None, None, f"{type(exc).__name__}: {exc}")
 
-    results, pending = [], []
+    folder, schema = new_run_dir(spark, "statement-results"), f"{col} string, row_count int, rows string, error string"
+    spark.createDataFrame([], schema).write.parquet(folder)
+    statements = requests.select(F.col(col).alias("s")).distinct().toLocalIterator()
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        for row in requests.select(F.col(col).alias("s")).distinct().toLocalIterator():
-            pending.append(row.s)
-            if len(pending) == chunk:
-                results.extend(pool.map(one, pending))
-                pending = []
-        results.extend(pool.map(one, pending))
-    return spark.createDataFrame(results, f"{col} string, row_count int, rows string, error string")
+        while pending := [row.s for row in islice(statements, chunk)]:
+            (spark.createDataFrame(list(pool.map(one, pending)), schema).coalesce(1)
+             .write.mode("append").parquet(folder))
+    return spark.read.schema(schema).parquet(folder)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.operators import answers, reports, sqlguard
+from eventide.operators import answers, reports, sqlguard, sqltables
 from eventide.plans.common import open_tables
 
 
@@ -26,6 +26,13 @@ def sql_request_audit(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sql_request_audit(open_tables(spark, folder).sql_requests)
 
 
+def sql_table_access(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables each accepted request reads, and whether it may."""
+    screened = sqlguard.screen_sql(open_tables(spark, folder).sql_requests, "sql_text").where("accepted")
+    statements = screened.select("request_id", sqlguard.strip_statement(F.col("sql_text")).alias("statement"))
+    return sqltables.table_access(statements).select("request_id", "tables", "allowed")
+
+
 def guarded_query(spark: SparkSession, folder: str, limit: int = sqlguard.DEFAULT_LIMIT) -> DataFrame:
     """Run every accepted request in a guarded session over the serving
     tables and marts, at most ``limit`` rows each.

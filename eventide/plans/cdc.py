@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from eventide.operators import cdc, marts, reports
+from eventide.operators import cdc, cdc_history, marts, reports
 from eventide.plans import common
 from eventide.plans.common import open_tables
 
@@ -108,3 +108,22 @@ def reconcile_passed(results: DataFrame) -> bool:
 def cdc_capture_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Delay from source commit to the change topic, per table and hour."""
     return reports.capture_lag(open_tables(spark, folder).change_records)
+
+
+def customers_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every customer, with the period it was valid."""
+    t = open_tables(spark, folder)
+    return cdc_history.row_versions(t.source_customers, t.change_records, cdc.CUSTOMERS)
+
+
+def order_book_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and their value per status at the end of each day."""
+    t = open_tables(spark, folder)
+    return cdc_history.daily_book(t.source_orders, t.change_records, cdc.ORDERS)
+
+
+def cdc_lost_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes of either table that contradict the log before them."""
+    t = open_tables(spark, folder)
+    return cdc_history.lost_changes(t.source_orders, t.change_records, cdc.ORDERS).unionByName(
+        cdc_history.lost_changes(t.source_customers, t.change_records, cdc.CUSTOMERS))

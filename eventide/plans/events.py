@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import contract, events, reports
+from eventide.operators import checkouts, contract, events, reports
+from eventide.plans.cdc import customers_history
 from eventide.plans.common import events_realtime, history_rows, open_tables
 from eventide.schemas import EVENT_TOPICS
 from eventide.session import new_run_dir
@@ -91,8 +92,8 @@ def history_compaction(spark: SparkSession, folder: str,
     t = open_tables(spark, folder)
     history = HistoryTable(new_run_dir(spark, "history"))
     history.append(history_rows(t))
-    compacted = history.compact(spark, target_bytes)
-    return compacted.read(spark)
+    history.compact(spark, target_bytes)
+    return history.read(spark)
 
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +122,16 @@ def contract_violation_summary(spark: SparkSession, folder: str) -> DataFrame:
 def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Payload keys per event type over the accepted history."""
     return reports.payload_key_profile(history_rows(open_tables(spark, folder)))
+
+
+def checkout_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Checkouts with the customer's version and status when they occurred."""
+    t = open_tables(spark, folder)
+    sales = checkouts.checkouts(events.last_writes(t.topic_records))
+    return checkouts.with_customers(sales, customers_history(spark, folder)).select(
+        "event_id", "occurred_at", "customer_id", "amount", "currency", "customer_version", "customer_status")
+
+
+def event_flow_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per hour at each step from topic to serving table."""
+    return reports.event_flow(open_tables(spark, folder).topic_records)

@@ -23,3 +23,7 @@ def topic_record_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.target_uptime_daily(open_tables(spark, folder).metric_samples)
+
+
+def target_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.target_outages(open_tables(spark, folder).metric_samples)

@@ -69,14 +69,15 @@ def test_compaction_keeps_rows(spark, sf):
     assert after.select(*cols).exceptAll(before.select(*cols)).count() == 0
 
 
-def test_second_compaction_swaps_partitions(spark, sf):
+def test_second_compaction_takes_in_later_appends(spark, sf):
     history = HistoryTable(new_run_dir(spark, "history-compact2"))
-    history.append(ev.history_rows(read_table(spark, sf, "topic_records")))
-    first = history.compact(spark, target_bytes=64 * 1024)
-    second = first.compact(spark, target_bytes=1024 * 1024)
-    assert second.table_name == first.table_name
-    cols = [c for c in history.read(spark).columns if c != "payload"]
-    assert history.read(spark).select(*cols).exceptAll(second.read(spark).select(*cols)).count() == 0
-    assert second.read(spark).count() == history.read(spark).count()
-    locations = {r.partition for r in spark.sql(f"SHOW PARTITIONS {second.table_name}").collect()}
-    assert len(locations) == history.read(spark).select("event_date").distinct().count()
+    rows = ev.history_rows(read_table(spark, sf, "topic_records"))
+    history.append(rows)
+    small = len(history.compact(spark, target_bytes=64 * 1024).read(spark).inputFiles())
+    history.append(rows)
+    second = history.compact(spark, target_bytes=1024 * 1024)
+    cols = [c for c in rows.columns if c != "payload"]
+    twice = rows.select(*cols).unionAll(rows.select(*cols))
+    assert twice.exceptAll(second.read(spark).select(*cols)).count() == 0
+    assert second.read(spark).count() == 2 * rows.count()
+    assert len(second.read(spark).inputFiles()) < small

@@ -24,12 +24,12 @@ def records(spark, values):
 def test_only_whole_objects_are_read(spark):
     good = json.dumps(EVENT)
     values = [good, " \n" + good + " ", good + " junk", good + "," + good, "]" + good, "[" + good + "]",
-              good.replace('"', "'"), "{}"]
+              good.replace('"', "'"), "{}", good + "] junk", good + "} junk", good + '],"":[{}', '{"a":[{"b":1}]}']
     df = records(spark, values)
     whole = [r[0] for r in df.orderBy("offset").select(is_json_object(F.col("value"))).collect()]
-    assert whole == [True, True, False, False, False, False, False, True]
+    assert whole == [True, True, *[False] * 5, True, False, False, False, True]
     ids = [r.event_id for r in events.decode_events(df).orderBy("kafka_offset").collect()]
-    assert [i is not None for i in ids] == [True, True, *[False] * 6]
+    assert [i is not None for i in ids] == [True, True, *[False] * 10]
     checked = contract.validate_events(df).orderBy("offset").collect()
     assert [r.violations == ["not_object"] for r in checked] == [not w for w in whole]
 
