@@ -7,9 +7,11 @@ every one is filled in the end. Documents that agree on a band of the sketch are
 candidates, which are confirmed on their whole sets.
 
 Candidates are never paired with each other within a band. Each is compared
-with the band's hub, the member that meets most others in its bands. Two members
-can be linked without being connected through the hub only if they differ from
-it in the same shingles (see ``sharing``), so only those are compared.
+with the band's hub, the member that meets most others in its bands. Members that
+this leaves apart can be linked only if they differ from what is common in their
+group in the same shingles (see ``settle``), so only those are compared. Where many
+differ in one shingle, they are a group of their own. The work therefore grows
+with the size of a group, not with its square.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
@@ -29,6 +31,10 @@ from eventide.session import stage
 WORDS = 5
 #: Places that a sketch has at most, and the share of linked pairs that may agree on no band.
 MOST_PLACES, MISSED = 192, 1.5e-5
+#: Members that others are compared with because of one shingle; more of them become a group of their own.
+FEW = 64
+#: Members whose sets show what is common in a group.
+SAMPLE = 33
 #: Odd factors that make one number of the places of a band, different for each place.
 FACTORS = mix(np.arange(1, MOST_PLACES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -172,32 +178,109 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(100 * both >= percent * union).select("a", "b")
 
 
-def sharing(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of a band's ``members`` (``band``, ``node``, ``hub``,
-    ``part``, ``hub_part``) in different parts that may still be linked.
-
-    Let D(x) be the shingles that only one of x and the hub has, and k =
-    (100 - percent) / (100 + percent). Two sets are linked if they differ in at
-    most k times their summed sizes. If a is not linked with the hub but with b,
-    D(a) and D(b) therefore share more than (|D(b)| + k (|hub| - |b|)) / 2
-    shingles, and one of them is among the first |D(b)| - that number of D(b) in
-    any fixed order. Shingles that the hub lacks come first: they are the rarest.
+class Links:
+    """The links found so far, and the parts of the table that they connect."""
+
+    def __init__(self, nodes: DataFrame, sets: DataFrame, percent: int):
+        looks = nodes.select("node", "size", "bits")
+        self.sides = [looks.select(F.col("node").alias(n), F.col("size").alias(f"{n}_size"),
+                                   F.col("bits").alias(f"{n}_bits")) for n in "ab"]
+        self.sets, self.percent = sets, percent
+        self.tested = self.edges = self.labels = None
+
+    def test(self, pairs: DataFrame) -> None:
+        """Compare ``pairs`` (``a``, ``b`` in any order) that haven't been yet."""
+        spark = pairs.sparkSession
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = pairs.join(self.sides[0], "a").join(self.sides[1], "b").where(possible(self.percent)).select("a", "b")
+        if self.tested is not None:
+            pairs = pairs.join(self.tested, ["a", "b"], "left_anti")
+        pairs = stage(spark, pairs, "pairs")
+        self.tested = pairs if self.tested is None else self.tested.union(pairs)
+        found = stage(spark, confirm(pairs, self.sets, self.percent), "links")
+        if self.edges is None or not found.isEmpty():
+            self.edges = found if self.edges is None else self.edges.union(found)
+            self.labels = connect(self.edges)
+
+    def parts(self, members: DataFrame) -> DataFrame:
+        """``members`` with the ``part`` of their ``node`` and the ``hub_part`` of their ``hub``."""
+        hubs = self.labels.select(F.col("node").alias("hub"), F.col("part").alias("hub_part"))
+        return (members.join(self.labels, "node", "left").join(hubs, "hub", "left")
+                .withColumns({"part": F.coalesce("part", "node"), "hub_part": F.coalesce("hub_part", "hub")}))
+
+
+def centres(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``group`` and ``centre``, the shingles that most of up to ``SAMPLE`` members
+    of it have. Any set would do; one close to all members saves comparisons."""
+    order = Window.partitionBy("group").orderBy(F.xxhash64("node", "group"), "node")
+    some = members.select("group", "node", F.row_number().over(order).alias("at")).where(F.col("at") <= SAMPLE)
+    size = some.groupBy("group").agg(F.count("*").alias("size"))
+    return (some.join(sets, "node").select("group", F.explode("shingles").alias("shingle"))
+            .groupBy("group", "shingle").agg(F.count("*").alias("n")).join(size, "group")
+            .groupBy("group").agg(F.collect_list(F.when(2 * F.col("n") > F.col("size"), F.col("shingle"))).alias("centre")))
+
+
+def settle(members: DataFrame, links: Links) -> None:
+    """Find what connects the members of each ``group`` (``group``, ``node``).
+
+    Let C be any set, D(x) the shingles that only one of x and C has, and
+    k = (100 - percent) / (100 + percent). Sets are linked if they differ in at most
+    k times their summed sizes: with f(x) = |D(x)| - k |x|, if D(a) and D(b) share at
+    least (f(a) + f(b)) / 2 shingles. Where that is nothing, both are also linked with
+    the member of smallest f, so all are compared with that one. Others share a
+    shingle, and the first that they share, in any order, leaves enough of D(a) and
+    D(b) behind it. Members are therefore compared if they have one among the ``first``
+    of D(a), where f(a) <= f(b), and the ``most`` of D(b). The rarest come first.
+
+    Where many have the same one, they become a group of their own. They all agree
+    on that shingle, so its centre does too, and groups shrink until none is left.
     """
-    near, far = F.col("set"), F.col("hub_set")
-    less, more = 100 - percent, 100 + percent
-    apart = members.select("hub", "node", "part", "hub_part").distinct()
-    differ = (apart.join(sets.select("node", F.col("shingles").alias("set")), "node")
-              .join(sets.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_set")), "hub")
-              .select("hub", "node", "part", (F.col("part") != F.col("hub_part")).alias("apart"),
-                      (F.size(far) - F.size(near)).alias("larger"),
-                      F.concat(F.sort_array(F.array_except(near, far)),
-                               F.sort_array(F.array_except(far, near))).alias("differ")))
-    differ = stage(sets.sparkSession, differ, "differences")
-    shared = F.floor((F.size("differ") * more + F.col("larger") * less) / (2 * more)).cast("int")
-    first = differ.select("hub", F.col("node").alias("b"), F.col("part").alias("b_part"),
-                          F.explode(F.slice("differ", F.lit(1), F.size("differ") - shared)).alias("shingle"))
-    every = differ.where("apart").select("hub", F.col("node").alias("a"), "part", F.explode("differ").alias("shingle"))
-    return every.join(first, ["hub", "shingle"]).where("part <> b_part").select("a", "b")
+    spark, key, less, more = members.sparkSession, ["group", "shingle"], 100 - links.percent, 100 + links.percent
+    while True:
+        placed = members.join(links.labels, "node", "left").withColumn("part", F.coalesce("part", "node"))
+        open_groups = placed.groupBy("group").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+        placed = stage(spark, placed.join(open_groups.where("low < high").select("group"), "group"), "members")
+        if placed.isEmpty():
+            return
+        own, centre = F.col("shingles"), F.col("centre")
+        differ = stage(spark, placed.join(links.sets, "node").join(centres(placed, links.sets), "group").select(
+            "group", "node", (F.size(own) * less).alias("slack"),
+            F.concat(F.array_except(own, centre), F.array_except(centre, own)).alias("differ"))
+            .withColumn("far", F.size("differ") * more - F.col("slack")), "differences")  # f, times 100 + percent
+        nearest = stage(spark, differ.groupBy("group").agg(
+            F.min(F.struct("far", "node")).alias("nearest")).select("group", "nearest.*"), "nearest")
+        links.test(differ.select("group", F.col("node").alias("a"))
+                   .join(nearest.select("group", F.col("node").alias("b")), "group").where("a <> b"))
+
+        parts = links.labels.select("node", "part")
+        each = differ.select("group", "node", F.explode("differ").alias("shingle"))
+        counts = each.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
+        ranked = each.join(counts, key).groupBy("group", "node").agg(
+            F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("order"))
+        # shingles that nobody else has come before all others and are left out
+        left = lambda far: F.size("differ") - F.greatest(F.lit(1), F.ceil(far / more)).cast("int") + 1
+        alone = F.size("differ") - F.size("order")
+        holders = (differ.join(ranked, ["group", "node"]).join(nearest.select("group", F.col("far").alias("least")), "group")
+                   .join(parts, "node", "left")
+                   .select("group", "node", F.coalesce("part", "node").alias("part"), "far", F.size("differ").alias("size"),
+                           (left(F.col("far")) - alone).alias("first"), alone.alias("alone"),
+                           F.posexplode(F.slice("order", F.lit(1), F.greatest(
+                               F.lit(0), left((F.col("far") + F.col("least")) / 2) - alone))).alias("at", "shared"))
+                   .select("group", "node", "part", "far", "size", (F.col("at") + F.col("alone")).alias("at"),
+                           "shared.shingle", (F.col("at") < F.col("first")).alias("first")))
+        holders = stage(spark, holders, "holders")
+        sizes = holders.groupBy(key).agg(F.count_if("first").alias("n"), F.min("part").alias("low"),
+                                         F.max("part").alias("high")).where("n > 0 and low < high")
+        few = holders.join(sizes.where(F.col("n") <= FEW).select(key), key)
+        side = lambda n: [F.col(c).alias(f"{n}_{c}") for c in ("part", "far", "size", "at")]
+        a = few.where("first").select(*key, F.col("node").alias("a"), *side("a"))
+        b = few.select(*key, F.col("node").alias("b"), *side("b"))
+        need = F.greatest(F.lit(1), F.ceil((F.col("a_far") + F.col("b_far")) / (2 * more)))
+        links.test(a.join(b, key).where(
+            (F.struct("a_far", "a") < F.struct("b_far", "b")) & (F.col("a_part") != F.col("b_part"))
+            & (F.col("a_size") - F.col("a_at") >= need) & (F.col("b_size") - F.col("b_at") >= need)).select("a", "b"))
+        members = stage(spark, holders.join(sizes.where(F.col("n") > FEW).select(key), key).select(
+            F.xxhash64(*key).alias("group"), "node"), "members")
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 85,
@@ -229,37 +312,17 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", perc
             .groupBy("band").agg(F.max(F.struct("weight", "node")).alias("hub")))
     members = stage(spark, members.join(hubs.select("band", F.col("hub.node").alias("hub")), "band"), "bands")
 
-    looks = nodes.select("node", "size", "bits")
-    side = lambda n: looks.select(F.col("node").alias(n), F.col("size").alias(f"{n}_size"),
-                                  F.col("bits").alias(f"{n}_bits"))
-    likely = lambda pairs: (pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-                            .where(possible(percent)).select("a", "b"))
-    ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-    pairs = stage(spark, likely(members.where("node <> hub").select(*ordered("node", "hub"))), "pairs")
-    sets = whole_sets(df, nodes, members)
-    tested = pairs
-    edges = stage(spark, confirm(pairs, sets, percent), "links")
-    labels = connect(edges)
-    for turn in range(turns + 1):
-        part = labels.select(F.col("node").alias("hub"), F.col("part").alias("hub_part"))
-        # a band of two is settled by its hub
-        now = members.where("met > 2").join(labels, "node", "left").join(part, "hub", "left").select(
-            "band", "node", "hub", F.coalesce("part", "node").alias("part"),
-            F.coalesce("hub_part", "hub").alias("hub_part"))
-        if turn < turns:
-            now = now.where("part <> hub_part")
-            order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "part")
-            centres = now.groupBy("band").agg(F.min(order).alias("centre"))
-            fresh = now.join(centres, "band").where("part <> centre.part").select(*ordered("node", "centre.node"))
-        else:
-            open_bands = now.where("part <> hub_part").select("band").distinct()
-            fresh = sharing(now.join(open_bands, "band"), sets, percent).select(*ordered("a", "b"))
-        pairs = stage(spark, likely(fresh).join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = tested.union(pairs)
-        found = stage(spark, confirm(pairs, sets, percent), "links")
-        if not found.isEmpty():
-            edges = edges.union(found)
-            labels = connect(edges)
+    links = Links(nodes, whole_sets(df, nodes, members), percent)
+    links.test(members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    members = members.where("met > 2")  # a band of two is settled by its hub
+    for turn in range(turns):
+        now = links.parts(members).where("part <> hub_part")
+        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "part")
+        centres = now.groupBy("band").agg(F.min(order).alias("centre"))
+        links.test(now.join(centres, "band").where("part <> centre.part").select(
+            F.col("node").alias("a"), F.col("centre.node").alias("b")))
+    settle(members.select(F.col("hub").alias("group"), "node").distinct(), links)
+    labels = links.labels
     names = (nodes.select("node", "first").join(labels, "node")
              .groupBy("part").agg(F.min("first").alias("component_id")))
     named = nodes.select("node", "first").join(labels, "node", "left").join(names, "part", "left").select(

@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (near_dup, outliers, packing, page_text, pieces, quality, surrogates,
-                          token_counts, toxicity, vector_search)
+from eventide.llm import (context_mixing, near_dup, outliers, packing, page_text, pieces, quality, ranked_search,
+                          spelling, surrogates, token_counts, toxicity, vector_search)
 
 #: Key for surrogates where no PRIVATE_DATA_KEY is set.
 DEFAULT_KEY = "eventide"
@@ -96,3 +96,22 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in training sequences of 1024 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of every frequent word, after one run of letters in 199 has
+    lost a letter, so that there are misspellings to find."""
+    runs = spelling.letter_runs(table(spark, folder, "documents"))
+    return spelling.group_variants(spelling.count_words(spelling.drop_letters(runs, 199)))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is, learned from four of five folds."""
+    held = held_out(5, 1)
+    return context_mixing.score_texts(table(spark, folder, "documents"), ~held).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
