@@ -13,11 +13,14 @@ import hashlib
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import stage
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|object|select)\b[^>]*>"
@@ -37,20 +40,45 @@ TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre table tr td th tbody thead
 #: Elements that may recur in different articles, unless all their text is in links.
 LISTS = frozenset("ul ol li".split())
 #: Words in a class, id or role that name something beside the article.
-BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|newsletter|"
-                    r"subscri\w+|popup|modal|menu|nav\w*|breadcrumbs?|sidebar|side|footer|masthead|header|comments?|"
-                    r"disqus|replies|related|recommend\w*|share|sharing|social|widget|complementary|search|"
-                    r"contentinfo)(?:$|[\s_-])", re.I)
+BESIDE = re.compile(r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|newsletter|subscri\w+|popup|modal|menu|"
+                    r"nav\w*|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|complementary|contentinfo")
+#: Words that do so often, but also name sections and layouts.
+UNSURE = re.compile(r"banner|notices?|side|header|related|recommend\w*|share|sharing|social|widget|search")
+#: Words that may stand beside those above in one name, as in "site-footer".
+PLACES = frozenset("site main top bottom left right primary secondary global list box bar block area slot wrap wrapper "
+                   "container section link links button buttons post posts user reader signup form item items unit "
+                   "inner panel overlay message row group".split())
+#: Words that name a layout, too, if another word stands with them.
+LAYOUT = re.compile(r"sidebar|menu|nav\w*")
+PART = re.compile(r"[A-Z]?[^\W\dA-Z_]+|[A-Z]+")
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACES = re.compile(r"\s+")
 BLOCKS = "array<struct<text: string, marks: array<bigint>>>"
 
 
+@lru_cache(10_000)
+def beside(names: str) -> str:
+    """Whether an element with these names lies beside the article: "surely",
+    "perhaps" or "" (no). Every part of a name must be known: a "sidebar" does,
+    but not what "has-sidebar"."""
+    found = ""
+    for name in names.split():
+        parts = [p.lower() for p in PART.findall(name)]
+        known = [p for p in parts if BESIDE.fullmatch(p) or UNSURE.fullmatch(p)]
+        if known and all(p in known or p in PLACES for p in parts):
+            if any(BESIDE.fullmatch(p) and not (len(parts) > 1 and LAYOUT.fullmatch(p)) for p in known):
+                return "surely"
+            found = "perhaps"
+    return found
+
+
 class _Element:
-    __slots__ = ("tag", "out", "texts", "mark", "article", "plain")
+    __slots__ = ("tag", "out", "texts", "mark", "article", "plain", "unsure", "size", "titled")
 
-    def __init__(self, tag: str, out: bool, article: bool):
-        self.tag, self.out, self.article = tag, out, article
+    def __init__(self, tag: str, out: bool, article: bool, unsure: bool = False):
+        self.tag, self.out, self.article, self.unsure = tag, out, article, unsure
+        self.size = 0  # characters that may belong to the article
+        self.titled = False  # whether it holds a main heading
         self.texts: list[str] = []
         self.plain = False  # whether it holds text outside links
         self.mark = None if tag in TEXT or tag in INLINE else [0]
@@ -59,7 +87,10 @@ class _Element:
 def read_page(source: str | None) -> list[tuple[str, list[int]]]:
     """Blocks of text that may belong to the article, in page order, each with
     the hashes of the subtrees around it. Lists and their items have one only if
-    all their text is in links. Unclosed elements end with the one around them."""
+    all their text is in links. Unclosed elements end with the one around them.
+
+    An element that only perhaps lies beside the article stays if it holds the
+    main heading, or most of the page's text and not in links alone."""
     source = source or ""
     top = _Element("html", False, False)
     stack, blocks, line = [top], [], []
@@ -73,7 +104,12 @@ def read_page(source: str | None) -> list[tuple[str, list[int]]]:
                 if element.mark is not None:
                     element.texts.append(text)
             if not stack[-1].out:
-                blocks.append((text, [e.mark for e in stack if e.mark is not None]))
+                top.size += len(text)
+                unsure = [e for e in stack if e.unsure]
+                for element in unsure:
+                    element.size += len(text)
+                    element.titled |= stack[-1].tag == "h1"
+                blocks.append((text, [e.mark for e in stack if e.mark is not None], unsure))
 
     def close() -> None:
         element = stack.pop()
@@ -112,14 +148,15 @@ def read_page(source: str | None) -> list[tuple[str, list[int]]]:
         names = " ".join(filter(None, (x for m in NAMED.finditer(match["attributes"]) for x in m.groups())))
         around = stack[-1]
         article = around.article or tag in ("article", "main") and not around.out
-        out = (around.out or tag in NEVER or tag == "header" and not around.article
-               or tag not in ("html", "body", "article", "main") and bool(BESIDE.search(names)))
-        stack.append(_Element(tag, out, article))
+        side = beside(names) if names and tag not in ("html", "body", "article", "main") else ""
+        out = around.out or tag in NEVER or tag == "header" and not around.article or side == "surely"
+        stack.append(_Element(tag, out, article, side == "perhaps"))
     add_text(source[at:])
     end_block()
     while len(stack) > 1:
         close()
-    return [(text, [m[0] for m in marks if m[0]]) for text, marks in blocks]
+    return [(text, [m[0] for m in marks if m[0]]) for text, marks, unsure in blocks
+            if all(e.titled or e.plain and 2 * e.size > top.size for e in unsure)]
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
@@ -153,13 +190,14 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", source:
     host = F.coalesce(F.lower(F.regexp_extract(url, r"^[^/?#]*//([^/?#]*)", 1)), F.lit(""))
     named = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), F.xxhash64(url, source).alias("_page"),
                          host.alias("_host"), F.col(source).alias("_html"))
-    blocks = page_blocks(named)
-    marks = page_blocks(named.select("_page", "_host", "_html")).select(
+    blocks = stage(pages.sparkSession, page_blocks(named), "page-blocks")
+    marks = blocks.select(
         "_page", "_host", F.xxhash64("blocks.text").alias("content"),
         F.explode(F.array_distinct(F.flatten("blocks.marks"))).alias("mark"))
     template = (marks.select("_host", "mark", "content").distinct().groupBy("_host", "mark")
                 .agg(F.count("*").alias("n")).where(F.col("n") >= least_pages).select("_host", "mark"))
-    cut = marks.drop("content").distinct().join(template, ["_host", "mark"]).groupBy("_page").agg(F.collect_set("mark").alias("cut"))
+    cut = (marks.drop("content").distinct().join(template, ["_host", "mark"])
+           .groupBy("_page").agg(F.collect_set("mark").alias("cut")))
     kept = F.filter("blocks", lambda b: F.col("cut").isNull() | ~F.arrays_overlap(b["marks"], F.col("cut")))
     return blocks.join(cut, "_page", "left").select(
         F.col("_key").alias(key), F.col("_url").alias(url),

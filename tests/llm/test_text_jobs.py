@@ -176,6 +176,26 @@ def test_page_text_outside_the_article_element_is_kept():
     assert [[text for text, _ in page_text.read_page(p)] for p in pages] == [["Story"]] * 3
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content-area has-sidebar'>{}</div>", "<div class='layout right-sidebar'>{}</div>",
+    "<section class='social-science'>{}</section>", "<div class='social'>{}</div><div class='right-sidebar'>More</div>",
+    "<div class='article-header'><h1>Title</h1></div><p>Whole story</p>",
+    "<div class='page-header'><h1>Title</h1></div><p>Whole story</p><div class='site-footer'>Imprint</div>",
+    "<div id='topMenu'><a>Home</a><a>A long list of other pages</a></div>{}"
+    "<div class='comment-list'>Nice story, and a comment longer than it</div>"])
+def test_layouts_named_after_their_sides_keep_the_article(page):
+    blocks = page_text.read_page(page.format("<h1>Title</h1><p>Whole story</p>"))
+    assert " ".join(text for text, _ in blocks) == "Title Whole story"
+
+
+def test_page_text_of_no_page_and_of_a_very_long_one(spark):
+    story = " ".join(words(1, 200_000))
+    rows = spark.createDataFrame([(1, "u", f"<nav>x</nav><p>{story}", "clash")],
+                                 "page_id int, url string, html string, text string")
+    assert page_text.main_text(rows).first().text == story
+    assert page_text.main_text(rows.where("false")).count() == 0
+
+
 def test_page_text_loses_only_what_different_pages_share(spark):
     notice = "<div>We <b>moved</b></div>"
     post = "<div class='post'>Long story<div>in parts</div></div>"
