@@ -31,6 +31,22 @@ def is_rfc3339(text: Column) -> Column:
     return text.rlike(RFC3339_DATE_TIME) & F.try_to_timestamp(day, F.lit("yyyy-MM-dd")).isNotNull()
 
 
+def parse_rfc3339_millis(text: Column) -> Column:
+    """Text for which ``is_rfc3339`` holds -> instant truncated to milliseconds.
+    Second 60 is second 0 of the next minute; other text gives null."""
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(text, pattern, 1)
+
+    minute = F.unix_millis(F.try_to_timestamp(F.concat(F.upper(F.substring(text, 1, 16)), F.lit("Z")),
+                                              F.lit("yyyy-MM-dd'T'HH:mmX")))
+    second = F.substring(text, 18, 2).cast("bigint") * 1000
+    fraction = F.rpad(F.substring(part(r"[.](\d+)"), 1, 3), 3, "0").cast("bigint")
+    ahead = part(r"([+-])\d{2}:\d{2}\z")
+    offset = (part(r"[+-](\d{2}):\d{2}\z").try_cast("bigint") * 60 + part(r"[+-]\d{2}:(\d{2})\z").try_cast("bigint")) * 60_000
+    east = F.when(ahead == "+", offset).when(ahead == "-", -offset).otherwise(0)
+    return F.when(text.rlike(RFC3339_DATE_TIME), F.timestamp_millis(minute + second + fraction - east))
+
+
 def format_utc_millis(ts: Column) -> Column:
     """Instant -> 'YYYY-MM-DDTHH:MM:SS.mmmZ' in UTC."""
     return F.date_format(ts, ISO_MILLIS_Z)

@@ -57,6 +57,8 @@ JOBS = {
     "customers_history": cdc.customers_history, "order_book_daily": cdc.order_book_daily,
     "cdc_lost_changes": cdc.cdc_lost_changes, "checkout_enrichment": events.checkout_enrichment,
     "event_flow_hourly": events.event_flow_hourly, "target_outages": metrics.target_outages,
+    "user_sessions": events.user_sessions, "checkout_order_drift": events.checkout_order_drift,
+    "dropped_event_recovery": events.dropped_event_recovery,
     "question_search": retrieval.question_search,
 }
 

@@ -103,8 +103,8 @@ def change_counts(records: DataFrame) -> DataFrame:
     ``invalid`` and dated by broker time. Identical messages (topic, key and
     value) count once: each is parsed where it is read and only its digest
     and parsed fields travel through the shuffle."""
-    env = F.from_json(F.col("value"), T.StructType([T.StructField("op", T.StringType()),
-                                                    T.StructField("ts_ms", T.LongType())]))
+    env = json_object_as(F.col("value"), T.StructType([T.StructField("op", T.StringType()),
+                                                       T.StructField("ts_ms", T.LongType())]))
     table_name = (F.when(F.col("topic") == ORDERS_TOPIC, F.lit(ORDERS.name))
                   .when(F.col("topic") == CUSTOMERS_TOPIC, F.lit(CUSTOMERS.name)))
     parsed = (records.where(F.col("topic").isin(ORDERS_TOPIC, CUSTOMERS_TOPIC))
@@ -126,7 +126,7 @@ def change_counts(records: DataFrame) -> DataFrame:
 def status_transitions(records: DataFrame) -> DataFrame:
     """Order status moves seen in update messages, before -> after. Identical
     (key, value) pairs count once; only digests and statuses are shuffled."""
-    env = F.from_json(F.col("value"), change_envelope(ORDER_ROW))
+    env = json_object_as(F.col("value"), change_envelope(ORDER_ROW))
     updates = (records.where(F.col("topic") == ORDERS_TOPIC)
                .select("key", _digest(F.col("value")).alias("digest"), parsed_once(env))
                .where(F.col("e.op") == "u")

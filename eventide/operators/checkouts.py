@@ -29,6 +29,31 @@ def checkouts(events: DataFrame) -> DataFrame:
         payload["amount"].try_cast("decimal(12,2)").alias("amount"), payload["currency"].alias("currency"))
 
 
+def daily_drift(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """Checkouts that applications reported against orders that the database
+    recorded, per day and customer.
+
+    ``changes`` are those of orders (``cdc_history.distinct_changes``); an order
+    counts as it was created. Customers found on one side only are there too, and
+    null is a customer of its own. Unreadable amounts count as nothing. Both sides
+    are summed before they meet, so a very active customer doesn't fill one task.
+    """
+    order, money = F.col("row"), "decimal(22,2)"
+    sold = sales.select(F.to_date("occurred_at").alias("day"), "customer_id", F.lit(1).alias("checkouts"),
+                        F.col("amount").alias("checkout_amount"))
+    ordered = changes.where("op = 'c'").select(
+        times.utc_date(F.col("changed_at")).alias("day"), order["customer_id"].alias("customer_id"),
+        F.lit(1).alias("orders"), order["amount"].alias("order_amount"))
+
+    def total(name: str, kind: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name)
+
+    return (sold.unionByName(ordered, allowMissingColumns=True).groupBy("day", "customer_id")
+            .agg(total("checkouts", "bigint"), total("checkout_amount", money),
+                 total("orders", "bigint"), total("order_amount", money))
+            .withColumn("amount_delta", (F.col("checkout_amount") - F.col("order_amount")).cast(money)))
+
+
 def with_customers(sales: DataFrame, versions: DataFrame) -> DataFrame:
     """``sales`` with ``customer_version`` and ``customer_status`` of the version
     that was valid at ``occurred_at`` (``valid_from <= occurred_at < valid_to``),

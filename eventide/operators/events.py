@@ -7,7 +7,9 @@ the contract is a separate, opt-in operator (``operators.contract``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from eventide.functions.jsonparse import json_object_as, last_value_per_key
 from eventide.functions import jsonfmt, times
@@ -20,7 +22,8 @@ _INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def decode_events(records: DataFrame, pattern: str = EVENT_TOPICS,
-                  keep: list[str] = (), readable: str | None = None) -> DataFrame:
+                  keep: list[str] = (), readable: str | None = None,
+                  read_time: Callable[[Column], Column] = times.parse_utc_millis) -> DataFrame:
     """Topic records -> typed events with their log position.
 
     Strings are kept exactly and a number in a string field keeps its JSON
@@ -29,6 +32,7 @@ def decode_events(records: DataFrame, pattern: str = EVENT_TOPICS,
     Payload values are their string, the JSON text of another value, or null.
     ``keep`` names record columns (such as ``record_ts``) to carry along, and
     ``readable`` a column to add that tells whether the value was an object.
+    ``read_time`` reads times written in other forms.
     """
     raw = json_object_as(F.col("value"), RAW_EVENT)
     extra = [F.col("e").isNotNull().alias(readable)] if readable else []
@@ -40,8 +44,8 @@ def decode_events(records: DataFrame, pattern: str = EVENT_TOPICS,
                 F.when(F.col("e.event_version").rlike(_INTEGER_TEXT),
                        F.col("e.event_version").try_cast("int")).alias("event_version"),
                 F.col("e.producer").alias("producer"),
-                times.parse_utc_millis(F.col("e.occurred_at")).alias("occurred_at"),
-                times.parse_utc_millis(F.col("e.ingested_at")).alias("ingested_at"),
+                read_time(F.col("e.occurred_at")).alias("occurred_at"),
+                read_time(F.col("e.ingested_at")).alias("ingested_at"),
                 F.col("e.correlation_id").alias("correlation_id"),
                 F.col("e.partition_key").alias("partition_key"),
                 last_value_per_key(F.col("e.payload")).alias("payload"),

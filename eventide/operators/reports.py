@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from eventide.functions import times
+from eventide.functions.jsonparse import json_object_as
 from eventide.operators import events, sqlguard
 from eventide.operators.keyed import latest_per_key
 from eventide.schemas import EVENT_ORDER, EVENT_TOPIC_NAMES
@@ -96,7 +97,8 @@ def capture_lag(records: DataFrame) -> DataFrame:
     messages without ``ts_ms`` are left out."""
     from eventide.operators.cdc import CUSTOMERS, CUSTOMERS_TOPIC, ORDERS, ORDERS_TOPIC
     from eventide.operators.keyed import parsed_once
-    env = F.from_json(F.col("value"), "op string, ts_ms bigint")
+    env = json_object_as(F.col("value"), T.StructType([T.StructField("op", T.StringType()),
+                                                       T.StructField("ts_ms", T.LongType())]))
     table_name = (F.when(F.col("topic") == ORDERS_TOPIC, F.lit(ORDERS.name))
                   .when(F.col("topic") == CUSTOMERS_TOPIC, F.lit(CUSTOMERS.name)))
     changed = F.timestamp_millis(F.col("e.ts_ms"))

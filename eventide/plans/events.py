@@ -5,11 +5,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.operators import checkouts, contract, events, reports
+from eventide.operators import cdc, cdc_history, checkouts, contract, events, recovery, reports, sessions
 from eventide.plans.cdc import customers_history
 from eventide.plans.common import events_realtime, history_rows, open_tables
 from eventide.schemas import EVENT_TOPICS
-from eventide.session import new_run_dir
+from eventide.session import new_run_dir, stage
 from eventide.sinks.history import HistoryTable
 from eventide.sinks.keyed import KeyedTable
 from eventide.sinks.quarantine import write_quarantine
@@ -135,3 +135,25 @@ def checkout_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 def event_flow_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Events per hour at each step from topic to serving table."""
     return reports.event_flow(open_tables(spark, folder).topic_records)
+
+
+def user_sessions(spark: SparkSession, folder: str, gap_seconds: int = sessions.GAP_SECONDS) -> DataFrame:
+    """Sessions of each user, with what the user did in them."""
+    return sessions.user_sessions(events.last_writes(open_tables(spark, folder).topic_records), gap_seconds)
+
+
+def checkout_order_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported checkouts against recorded orders, per day and customer."""
+    t = open_tables(spark, folder)
+    changes = cdc_history.distinct_changes(cdc_history.timed_changes(t.change_records, cdc.ORDERS))
+    return checkouts.daily_drift(checkouts.checkouts(events.last_writes(t.topic_records)), changes)
+
+
+def dropped_event_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Adds valid events that ingest dropped to the serving table; returns them."""
+    t = open_tables(spark, folder)
+    table = KeyedTable.for_events(new_run_dir(spark, "serving"))
+    table.write_batch(events.to_serving(events.accepted_events(events.decode_events(t.topic_records))), 0)
+    dropped = stage(spark, recovery.dropped_events(t.topic_records, table.current(spark)), "recovered-events")
+    table.write_batch(dropped, 1)
+    return dropped
