@@ -3,11 +3,16 @@
 People, mail addresses, phone numbers, card and account numbers, IP addresses
 and secrets are found by patterns. What replaces them depends on a key and on
 the value alone, so that a value has the same surrogate wherever it stands, and
-two values never share one. Only Spark expressions are used.
+two values never share one. Names that a text has in full are also replaced where
+they stand alone. Only Spark expressions are used.
 """
 
 from __future__ import annotations
 
+import hashlib
+import hmac
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +65,8 @@ SYLLABLES = {"latin": "ba be bo da de do fa fi ga go ka ke ki la le li lo lu ma
                          "ри ро са се си со та те ти то ха"}
 #: Syllables of a surname and of a mailbox.
 SYLLABLE_COUNT = 10
+#: Country codes of one and two digits; all others have three.
+COUNTRY_CODES = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
 SECRET_NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|auth"
 
 def _any_of(names: str) -> str:
@@ -76,6 +83,11 @@ _given = _any_of(" ".join(GIVEN_NAMES.values()))
 _title = _any_of(TITLES) + r"\.?"
 #: Initials, particles and up to three names: second given names and surnames.
 _rest = rf"(?: \p{{Lu}}\.| (?:{'|'.join(PARTICLES.split())})(?= )){{0,4}} {_name}"
+#: What introduces a person, whatever the name.
+_before = (r"(?<=\b(?:[Mm]y name is|[Nn]ame:|[Aa]uthor:|[Cc]ontact:|[Pp]atient:|[Aa]ttn:|(?:[Ww]ritten|[Ss]igned|[Pp]osted) by"
+           r"|[Mm]ein Name ist|[Jj]e m'appelle|[Mm]e llamo|[Mm]i chiamo|[Мм]еня зовут) )")
+_after = r"(?= ?[<(][\w.%+-]{1,64}@)"
+_unknown = rf"{_name}(?:{_rest}){{1,3}}"
 _octet = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _gap = r"[ ./()\u00a0-]{0,2}"
 _trunk = r"(?: ?\(0\))?"
@@ -88,10 +100,12 @@ PATTERNS = {
     "phone": rf"(?<![\w+])\+(?:[17](?:{_gap}\d){{10}}|3[34]{_trunk}(?:{_gap}\d){{9}}|44{_trunk}(?:{_gap}\d){{10}}|\d(?:{_gap}\d){{7,14}})(?!\d)"
              r"|(?<![\w+])\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])",
     "address": rf"(?<![\w.])(?:{_octet}\.){{3}}{_octet}(?!\w|\.\d)",
-    "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    # check digits run from 02 to 98
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}(?:0[2-9]|[1-8]\d|9[0-8])(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "number": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?!\w)",
     "hex": r"(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|AKIA[0-9A-Z]{16})(?![A-Za-z0-9])",
-    "person": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_title}(?: {_title})*|{_given}(?:-{_given})?)(?:{_rest}){{1,3}}",
+    "person": rf"(?<!\p{{L}})(?=\p{{Lu}})(?:{_title}(?: {_title})*|{_given}(?:-{_given})?)(?:{_rest}){{1,3}}"
+              rf"|(?<!\p{{L}})(?=\p{{Lu}})(?:{_before}{_unknown}|{_unknown}{_after})",
 }
 #: Nothing starts inside a word, and most texts hold neither a digit, an @ nor a name.
 ANY = r"(?<![A-Za-z0-9])(?:" + "|".join(f"(?:{p})" for p in PATTERNS.values()) + ")"
@@ -124,9 +138,9 @@ def _shuffle_number(key: str, kind: str, digits: Column) -> Column:
     return F.concat(F.lpad(done["a"].cast("string"), left, "0"), F.lpad(done["b"].cast("string"), right, "0"))
 
 
-def _put_digits(template: Column, digits: Column) -> Column:
-    """``template`` with its digits replaced, in order, by ``digits``."""
-    between = F.split(template, r"\d", -1)
+def _put_digits(template: Column, digits: Column, digit: str = r"\d") -> Column:
+    """``template`` with what matches ``digit`` replaced, in order, by ``digits``."""
+    between = F.split(template, digit, -1)
     one = F.concat(F.split(digits, ""), F.array(F.lit("")))
     return F.array_join(F.zip_with(between, one, lambda b, d: F.concat(b, F.coalesce(d, F.lit("")))), "")
 
@@ -144,6 +158,12 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(10 - F.aggregate(each, F.lit(0), add) % 10, F.lit(10))
 
 
+def _no_card(value: Column) -> Column:
+    """Whether a plain row of digits is no card number, but a time or a count."""
+    return value.rlike(r"^\d{13,19}$") & (F.substring(value, -1, 1).cast("int") != _check_digit(
+        F.substring(value, F.lit(1), F.length(value) - 1)))
+
+
 def _number(key: str, value: Column) -> Column:
     """Keeps the first digit, and how the last one relates to the check digit:
     a valid card number stays valid."""
@@ -152,14 +172,18 @@ def _number(key: str, value: Column) -> Column:
     made = F.concat(F.substring(digits, 1, 1),
                     _shuffle_number(key, "number", F.substring(digits, F.lit(2), size - 2)))
     off = F.substring(digits, -1, 1).cast("int") - _check_digit(F.substring(digits, F.lit(1), size - 1))
-    return _put_digits(value, F.concat(made, F.pmod(_check_digit(made) + off, F.lit(10)).cast("string")))
+    new = _put_digits(value, F.concat(made, F.pmod(_check_digit(made) + off, F.lit(10)).cast("string")))
+    return F.when(_no_card(value), value).otherwise(new)
 
 
 def _phone(key: str, value: Column) -> Column:
-    """Keeps the country code and the first digit after it."""
-    head = F.regexp_extract(value, r"^(?:\+\d{1,3})?\D*\d", 0)
-    rest = F.substring(value, F.length(head) + 1, F.length(value))
-    return F.concat(head, _put_digits(rest, _shuffle_number(key, "phone", _only_digits(rest))))
+    """Keeps the country code and the first digit after it. Only digits count, and
+    not a "(0)" within: a number has one surrogate however it is written."""
+    digits = F.regexp_replace(value, r"\(0\)|\D", "")
+    head = F.when(value.startswith("+"), F.regexp_extract(digits, rf"^(?:{COUNTRY_CODES}|\d{{3}})\d", 0)).otherwise(
+        F.substring(digits, 1, 1))
+    rest = _shuffle_number(key, "phone", F.substring(digits, F.length(head) + 1, F.length(digits)))
+    return _put_digits(value, F.concat(head, rest), r"(?!(?<=\()0\))\d")
 
 
 def _address(key: str, value: Column) -> Column:
@@ -209,11 +233,39 @@ def _secret(key: str, value: Column, further: dict[str, int]) -> Column:
                     _further(further, value, [f"-{i}" for i in range(10)]))
 
 
+def _account_check(country: Column, own: Column) -> Column:
+    """Check digits of an account number, from 2 to 98: the rest of a division by 97."""
+    def add(rest: Column, c: Column) -> Column:
+        letter = F.ascii(c) - 55
+        return F.when(c.rlike("[A-Z]"), rest * 100 + letter).otherwise(rest * 10 + c.try_cast("int")) % 97
+    return 98 - F.aggregate(F.regexp_extract_all(F.concat(own, country, F.lit("00")), F.lit("[A-Z0-9]"), F.lit(0)),
+                            F.lit(0), add)
+
+
 def _account(key: str, value: Column) -> Column:
-    """Keeps country and letters, and makes other digits."""
-    return F.concat(F.substring(value, 1, 2),
-                    _put_digits(F.substring(value, F.lit(3), F.length(value)), F.substring(_shuffle_number(
-                        key, "account", _only_digits(value)), F.lit(1), F.length(_only_digits(value)))))
+    """Keeps country and letters and makes other digits. A valid number stays valid."""
+    country, own = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
+    digits = _only_digits(own)
+    # numbers with under two digits have nothing to exchange
+    made = F.when(F.length(digits) > 1, _put_digits(own, _shuffle_number(key, "account", digits))).otherwise(own)
+    off = F.substring(value, 3, 2).cast("int") - _account_check(country, own)
+    check = F.pmod(_account_check(country, made) + off - 2, F.lit(97)) + 2
+    return F.concat(country, F.lpad(check.cast("string"), 2, "0"), made)
+
+
+def _exchange(key: str, kind: str, items: Sequence[str]) -> dict[str, str]:
+    """Another of ``items`` for each. Knowing some of them doesn't tell the others
+    without the key."""
+    order = sorted(items, key=lambda x: hmac.digest(key.encode(), f"{kind}\0{x}".encode(), hashlib.sha256))
+    return dict(zip(order, [*order[1:], order[0]]))
+
+
+def _given_name(key: str, word: Column) -> Column:
+    """Another given name of the same script and gender; null for other words."""
+    others: dict[str, str] = {}
+    for kind, names in GIVEN_NAMES.items():
+        others |= _exchange(key, kind, names.split())
+    return F.element_at(F.create_map(*(F.lit(x) for pair in others.items() for x in pair)), word)
 
 
 def _surname(key: str, word: Column, further: dict[str, int]) -> Column:
@@ -225,26 +277,21 @@ def _surname(key: str, word: Column, further: dict[str, int]) -> Column:
 def _person(key: str, value: Column, further: dict[str, int]) -> Column:
     """Given names of the same script and gender, and made-up surnames in the same
     script. Titles and particles stay; initials become other letters."""
-    others = {}
-    for kind, names in GIVEN_NAMES.items():
-        names = names.split()
-        shift = 1 + sum(map(ord, key + kind)) % (len(names) - 1)
-        others |= {n: names[(i + shift) % len(names)] for i, n in enumerate(names)}
-    others = F.create_map(*(F.lit(x) for pair in others.items() for x in pair))
-    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    turn = 1 + sum(map(ord, key)) % 25
+    letters = _exchange(key, "initial", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
     words = F.split(value, " ")
 
     def other(word: Column, i: Column) -> Column:
-        return (F.when(word.rlike(r"^\p{Lu}\.$"), F.translate(word, letters, letters[turn:] + letters[:turn]))
+        return (F.when(word.rlike(r"^\p{Lu}\.$"), F.translate(word, "".join(letters), "".join(letters.values())))
                 .when((i < F.size(words) - 1) & word.rlike(rf"^(?:{_title}|{'|'.join(PARTICLES.split())})$"), word)
-                .otherwise(F.coalesce(F.when(i < F.size(words) - 1, F.element_at(others, word)),
+                .otherwise(F.coalesce(F.when(i < F.size(words) - 1, _given_name(key, word)),
                                        _surname(key, word, further))))
     return F.array_join(F.transform(words, other), " ")
 
 
 def _is(kind: str, value: Column) -> Column:
-    return value.rlike(f"^(?:{PATTERNS[kind]})$")
+    """Whether ``ANY`` has found ``value`` as one of ``kind``, without what stood around it."""
+    around = f"|{_unknown}" if kind == "person" else ""
+    return value.rlike(f"^(?:{PATTERNS[kind]}{around})$")
 
 
 def surrogate(key: str, value: Column, further: dict[str, int] | None = None) -> Column:
@@ -296,19 +343,44 @@ def tell_apart(docs: DataFrame, key: str, text: str = "text") -> dict[str, int]:
     return {r.part: r.number for r in rows.collect()}
 
 
+def _names_alone(key: str, part: Column, names: Column, further: dict[str, int]) -> Column:
+    """``part`` of a text with surrogates for single ``names``, and their number.
+    ``names`` has the surnames and given names of people that the text names in full."""
+    word = rf"(?<![\p{{L}}\d]){_name}"
+    found = F.regexp_extract_all(part, F.lit(word), F.lit(0))
+    known = lambda w: F.array_contains(names["last"], w) | F.array_contains(names["given"], w)
+    new = F.transform(found, lambda w: F.when(F.array_contains(names["last"], w), _surname(key, w, further))
+                      .when(F.array_contains(names["given"], w), _given_name(key, w)).otherwise(w))
+    text = F.array_join(F.zip_with(F.split(part, word, -1), F.concat(new, F.array(F.lit(""))),
+                                   lambda t, w: F.concat(t, w)), "")
+    return F.struct(text.alias("text"), F.size(F.filter(found, known)).alias("n"))
+
+
 def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with surrogates in ``text`` and ``n_replaced``, their number. No two
-    values in ``docs`` share one.
+    """``docs`` with surrogates in ``text`` and ``n_replaced``, their number, which
+    replaces a column of that name. No two values in ``docs`` share one.
 
-    A null text stays null; text around the values and texts without any stay as
-    they are. ``n_chars``, if there, follows the new text.
+    A person's surname or given name that stands alone in the same text gets the
+    surrogate that it has in the full name. A null text stays null; text around the
+    values and texts without any stay as they are. ``n_chars``, if there, follows
+    the new text.
     """
     further = tell_apart(docs, key, text)
-    out = docs.withColumn("_values", _found(text))
-    made = F.concat(F.transform("_values", lambda v: surrogate(key, v, further)), F.array(F.lit("")))
-    new = F.array_join(F.zip_with(F.split(text, ANY, -1), made, lambda t, v: F.concat(t, v)), "")
-    out = (out.withColumn(text, F.when(F.size("_values") > 0, new).otherwise(F.col(text)))
-           .withColumn("n_replaced", F.size("_values")).drop("_values"))
+    values, names, parts = ("_" * (1 + max(map(len, docs.columns))) + c for c in ("values", "names", "parts"))
+    people = F.transform(F.filter(values, lambda v: _is("person", v)), lambda v: F.split(v, " "))
+    given = F.filter(F.flatten(people), lambda w: _given_name(key, w).isNotNull())
+    out = docs.withColumn(values, _found(text)).withColumn(names, F.struct(
+        F.transform(people, lambda p: F.element_at(p, -1)).alias("last"), given.alias("given")))
+    plain = lambda t: F.struct(t.alias("text"), F.lit(0).alias("n"))
+    between = F.split(text, ANY, -1)
+    out = out.withColumn(parts, F.when(F.size(F.col(names)["last"]) > 0, F.transform(
+        between, lambda t: _names_alone(key, t, F.col(names), further))).otherwise(F.transform(between, plain)))
+    made = F.concat(F.transform(values, lambda v: surrogate(key, v, further)), F.array(F.lit("")))
+    new = F.array_join(F.zip_with(parts, made, lambda t, v: F.concat(t["text"], v)), "")
+    alone = F.aggregate(parts, F.lit(0), lambda n, t: n + t["n"])
+    out = (out.withColumn(text, F.when(F.size(values) > 0, new).otherwise(F.col(text)))
+           .withColumn("n_replaced", F.when(F.size(values) > 0, F.size(F.filter(values, lambda v: ~_no_card(v))) + alone)
+                       .otherwise(0)).drop(values, names, parts))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
     return out
