@@ -374,7 +374,8 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text") -> DataF
     plain = lambda t: F.struct(t.alias("text"), F.lit(0).alias("n"))
     between = F.split(text, ANY, -1)
     out = out.withColumn(parts, F.when(F.size(F.col(names)["last"]) > 0, F.transform(
-        between, lambda t: _names_alone(key, t, F.col(names), further))).otherwise(F.transform(between, plain)))
+        between, lambda t: _names_alone(key, t, F.col(names), further))).when(
+        F.size(values) > 0, F.transform(between, plain)))  # most texts have no values and aren't split
     made = F.concat(F.transform(values, lambda v: surrogate(key, v, further)), F.array(F.lit("")))
     new = F.array_join(F.zip_with(parts, made, lambda t, v: F.concat(t["text"], v)), "")
     alone = F.aggregate(parts, F.lit(0), lambda n, t: n + t["n"])
