@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators import events as ev
+from eventide.operators import contract, events as ev, reports
 from eventide.plans import cdc, events, marts, metrics, quality, retrieval
 from eventide.session import new_run_dir
 from eventide.sinks.history import HistoryTable
@@ -81,3 +81,9 @@ def test_second_compaction_takes_in_later_appends(spark, sf):
     assert twice.exceptAll(second.read(spark).select(*cols)).count() == 0
     assert second.read(spark).count() == 2 * rows.count()
     assert len(second.read(spark).inputFiles()) < small
+
+
+def test_violations_are_found_in_one_parse(spark, sf):
+    records = read_table(spark, sf, "topic_records")
+    plan = reports.violation_summary(contract.validate_events(records))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1, plan
