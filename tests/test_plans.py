@@ -87,3 +87,10 @@ def test_violations_are_found_in_one_parse(spark, sf):
     records = read_table(spark, sf, "topic_records")
     plan = reports.violation_summary(contract.validate_events(records))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("parsejson") == 1, plan
+
+
+def test_rejected_records_are_found_in_one_parse(spark, sf):
+    records = read_table(spark, sf, "topic_records")
+    _, rejected = contract.split_invalid(contract.validate_events(records))
+    plan = rejected._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1, plan
