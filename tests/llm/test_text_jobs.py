@@ -170,6 +170,15 @@ def test_page_text_without_what_a_site_repeats(spark):
                      8: "Own words Head 8 Text & more 8 end Last", 9: "", 10: "", 11: "open text", 12: "out in"}
 
 
+def test_pages_are_not_shuffled_to_lose_a_small_template(spark):
+    # made-up pages of one host
+    rows = [(i, "http://a.example/x", f"<div>Buy now</div><p>Story {i}</p>") for i in range(8)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    assert {r.text for r in found.collect()} == {f"Story {i}" for i in range(8)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_page_text_outside_the_article_element_is_kept():
     pages = ["<div>Story</div><div class='comments'><article>Nice</article></div>",
              "<div>Story</div><aside><main><header>Teaser</header></main></aside>", "Story<article><footer>f</article>"]
